@@ -66,9 +66,12 @@ def landed_folders(objects: DataFrame) -> DataFrame:
     )
 
 
-def list_landing_roots(spark: SparkSession, roots: list[str]) -> DataFrame:
+def list_landing_roots(spark: SparkSession, roots: dict[str, str]) -> DataFrame:
     """List real landing roots as ``(output_path, object_key, size_bytes, modified_at)``.
 
+    ``roots`` maps each root as manifests name it to the folder holding it (the same path
+    unless the run was mirrored below another folder); rows carry the manifest's name.
+
     Only file status is read, as Spark's own file index does.  ``_``-prefixed files and
     folders are listed too (Spark's sources hide them), because they decide whether a folder
     is committed.  Missing roots list as empty.
@@ -77,9 +80,9 @@ def list_landing_roots(spark: SparkSession, roots: list[str]) -> DataFrame:
     frames = []
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for root in roots:
+    for root, location in roots.items():
         root = root.rstrip("/")
-        path = jvm.org.apache.hadoop.fs.Path(root)
+        path = jvm.org.apache.hadoop.fs.Path(location.rstrip("/"))
         fs = path.getFileSystem(conf)
         if not fs.exists(path):
             continue
