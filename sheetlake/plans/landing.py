@@ -120,7 +120,7 @@ def entry_outcomes(t: Tables, landed: DataFrame | None, force: bool = False) ->
     )
     out = out.select(
         *ENTRY_KEY, "root", "folder", "sheet_name", "input_path", "upload_id", "version", "date_system", "run_pos",
-        "width", "status", "is_final",
+        "header_row", "data_start_row_index", "width", "status", "is_final",
         F.when(F.col("status") == "written", F.col("n_data_rows")).cast("long").alias("n_rows"),
         F.when(F.col("status").isin("failed", "invalid"), F.col("own_error")).alias("error"),
     )
@@ -138,8 +138,12 @@ class LandingRun:
     landing_base: str | None
 
 
-def _stage(spark: SparkSession, written: DataFrame, data: DataFrame, staging: str) -> None:
-    rows = data.join(written.select(*ENTRY_KEY, "land_id"), ENTRY_KEY)
+def _stage(spark: SparkSession, t: Tables, written: DataFrame, staging: str) -> None:
+    """Write the rendered data rows of all written entries once, partitioned by entry."""
+    w = written.select("land_id", "upload_id", "sheet_name", "header_row", "data_start_row_index", "width", "date_system")
+    rows = t.sheet_rows.select("upload_id", "sheet_name", "row_index", "cells", "kinds").join(w, ["upload_id", "sheet_name"]).where(
+        (F.col("row_index") > F.col("header_row")) & (F.col("row_index") >= F.col("data_start_row_index"))
+    )
     values = F.transform(
         F.sequence(F.lit(1), F.col("width")),
         lambda i: render_cell(F.get(F.col("cells"), i - 1), F.get(F.col("kinds"), i - 1), F.col("date_system")),
@@ -194,7 +198,7 @@ def run_landing(
     failures: dict[int, str] = {}
     targets: dict[tuple, str] = {}
     if jobs:
-        _stage(spark, written, data, staging)
+        _stage(spark, t, written, staging)
         chains: dict[str, list[dict]] = {}
         for r in jobs:
             target = physical_root(r["root"], landing_base) + "/" + r["folder"]
