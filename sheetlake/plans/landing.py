@@ -92,7 +92,8 @@ def entry_outcomes(t: Tables, landed: DataFrame | None, force: bool = False) ->
         .when(F.col("ragged"), F.lit("a data row holds a value beyond the header width"))
     )
     e = e.withColumn("own_status", own).withColumn("own_error", error)
-    e = e.withColumn("run_pos", F.row_number().over(Window.orderBy(*RUN_ORDER)))
+    # Run order is compared only within a landing folder, so no step ever sees all entries.
+    e = e.withColumn("run_pos", F.struct(*RUN_ORDER))
     target = Window.partitionBy("root", "folder")
     is_written = F.col("own_status") == "written"
     if force:
@@ -109,7 +110,7 @@ def entry_outcomes(t: Tables, landed: DataFrame | None, force: bool = False) ->
         else:
             e = e.withColumn("was_landed", F.lit(None).cast("boolean"))
         skipped = (F.col("own_status") != "invalid") & (
-            F.coalesce(F.col("was_landed"), F.lit(False)) | (F.col("run_pos") > F.coalesce(first_written, F.lit(1 << 62)))
+            F.coalesce(F.col("was_landed"), F.lit(False)) | F.coalesce(F.col("run_pos") > first_written, F.lit(False))
         )
         status = F.when(skipped, "skipped").otherwise(F.col("own_status"))
         is_final = F.when(status == "written", F.lit(True))
@@ -184,7 +185,7 @@ def run_landing(
     outcomes, headers, data = entry_outcomes(t, landed, force=force)
     work = scratch_dir(spark, "landing-run")
     outcomes = outcomes.withColumn(
-        "land_id", F.when(F.col("status") == "written", F.col("run_pos"))
+        "land_id", F.when(F.col("status") == "written", F.concat_ws("_", "manifest_id", "entry_no"))
     ).join(headers.select(*ENTRY_KEY, "names"), ENTRY_KEY, "left")
     outcomes.write.parquet(f"{work}/outcomes")
     outcomes = spark.read.parquet(f"{work}/outcomes")
@@ -195,7 +196,7 @@ def run_landing(
         .orderBy("run_pos")
         .collect()
     )
-    failures: dict[int, str] = {}
+    failures: dict[str, str] = {}
     targets: dict[tuple, str] = {}
     if jobs:
         _stage(spark, t, written, staging)
@@ -218,7 +219,7 @@ def run_landing(
                         failures[land_id] = err
     report = outcomes
     if failures:
-        failed = spark.createDataFrame([(k, v) for k, v in failures.items()], "land_id long, write_error string")
+        failed = spark.createDataFrame([(k, v) for k, v in failures.items()], "land_id string, write_error string")
         report = outcomes.join(failed, "land_id", "left").select(
             *[c for c in outcomes.columns if c not in ("status", "n_rows", "error")],
             F.when(F.col("write_error").isNotNull(), "failed").otherwise(F.col("status")).alias("status"),
