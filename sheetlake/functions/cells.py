@@ -27,22 +27,18 @@ DAY_ZERO_1904 = "1904-01-01"
 
 
 def render_date(value: Column, date_system: Column) -> Column:
-    """Serial day number (text) to ``yyyy-MM-dd HH:mm:ss[.SSS]`` in the given date system."""
+    """Serial day number (text) to ``yyyy-MM-dd HH:mm:ss[.SSS]`` in the given date system.
+
+    The instant is a ``TIMESTAMP_NTZ`` (day 0 plus whole milliseconds), so formatting does not
+    depend on the session time zone; the expression stays small enough for generated code.
+    """
     serial = value.try_cast("decimal(38,12)")
     total_ms = F.round(serial * F.lit(MS_PER_DAY), 0).cast("long")
-    day = F.floor(total_ms / F.lit(MS_PER_DAY)).cast("int")
-    ms_of_day = total_ms - day.cast("long") * F.lit(MS_PER_DAY)
-    zero = F.when(date_system == 1904, F.lit(DAY_ZERO_1904).cast("date")).otherwise(
-        F.lit(DAY_ZERO_1900).cast("date")
-    )
-    date_text = F.date_add(zero, day).cast("string")
-    hours = (ms_of_day / 3_600_000).cast("int")
-    minutes = ((ms_of_day % 3_600_000) / 60_000).cast("int")
-    seconds = ((ms_of_day % 60_000) / 1000).cast("int")
-    millis = (ms_of_day % 1000).cast("int")
-    clock = F.format_string("%s %02d:%02d:%02d", date_text, hours, minutes, seconds)
-    text = F.concat(clock, F.when(millis != 0, F.format_string(".%03d", millis)).otherwise(F.lit("")))
-    return F.when(serial.isNotNull(), text)
+    zero = F.when(date_system == 1904, F.lit(DAY_ZERO_1904 + " 00:00:00")).otherwise(F.lit(DAY_ZERO_1900 + " 00:00:00")).cast("timestamp_ntz")
+    stamp = F.timestamp_add("MILLISECOND", total_ms, zero)
+    return F.when(
+        total_ms % 1000 != 0, F.date_format(stamp, "yyyy-MM-dd HH:mm:ss.SSS")
+    ).otherwise(F.date_format(stamp, "yyyy-MM-dd HH:mm:ss"))
 
 
 def render_cell(value: Column, kind: Column, date_system: Column) -> Column:

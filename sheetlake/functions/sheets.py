@@ -21,10 +21,12 @@ def declared_columns(dimension: Column) -> Column:
 
 
 def has_value(cells: Column) -> Column:
-    """True if a cells list holds at least one non-null value."""
-    return F.exists(cells, lambda x: x.isNotNull())
+    """True if a cells list holds at least one non-null value (``array_max`` skips nulls and
+    stays inside generated code, unlike a lambda)."""
+    return F.coalesce(F.array_max(cells).isNotNull(), F.lit(False))
 
 
 def has_value_beyond(cells: Column, width: Column) -> Column:
     """True if a cells list holds a non-null value at a 1-based position above ``width``."""
-    return F.exists(F.slice(cells, F.greatest(width, F.lit(0)) + 1, F.greatest(F.size(cells), F.lit(1))), lambda x: x.isNotNull())
+    tail = F.slice(cells, F.greatest(width, F.lit(0)) + 1, F.greatest(F.size(cells), F.lit(1)))
+    return F.coalesce(F.array_max(tail).isNotNull(), F.lit(False))

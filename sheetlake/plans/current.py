@@ -40,8 +40,21 @@ def all_rows(t: Tables) -> DataFrame:
 
 
 def _is_key_cell(value: Column, kind: Column, date_system: Column) -> Column:
-    cheap = F.lower(value).like("%asset%id%")
-    return cheap & (clean_name(render_cell(value, kind, date_system)) == KEY_COLUMN)
+    return clean_name(render_cell(value, kind, date_system)) == KEY_COLUMN
+
+
+# A cell cleans to ``asset_id`` only if, between optional outer white space, it reads
+# "asset", one character that is not a letter or number, then "id" (any ASCII case).  The
+# pattern runs over a row's cells joined by U+0001, as one compiled expression per row, and
+# only rows it accepts get the exact per-cell check.
+_KEY_ROW_PATTERN = (
+    r"(?i)(^|\x01)[\p{IsWhite_Space}\x1c-\x1f]*asset[^\p{L}\p{N}\x01]id[\p{IsWhite_Space}\x1c-\x1f]*(\x01|$)"
+)
+
+
+def may_hold_key(cells: Column) -> Column:
+    """Cheap, codegen-friendly test that no row holding a key header cell can fail."""
+    return F.array_join(cells, "\u0001", "").rlike(_KEY_ROW_PATTERN)
 
 
 def key_headers(rows: DataFrame) -> DataFrame:
@@ -51,7 +64,8 @@ def key_headers(rows: DataFrame) -> DataFrame:
         lambda z: F.coalesce(_is_key_cell(z["v"], z["k"], F.col("date_system")), F.lit(False)),
     )
     first = (
-        rows.where(has_key)
+        rows.where(may_hold_key(F.col("cells")))
+        .where(has_key)
         .groupBy(*SHEET_KEY, "path", "version", "uploaded_at", "date_system")
         .agg(F.min(F.struct("row_index", "cells", "kinds")).alias("h"))
     )

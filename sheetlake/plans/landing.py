@@ -140,7 +140,10 @@ class LandingRun:
 
 
 def _stage(spark: SparkSession, t: Tables, written: DataFrame, staging: str) -> None:
-    """Write the rendered data rows of all written entries once, partitioned by entry."""
+    """Write the rendered data rows of all written entries once, partitioned by entry.
+
+    Rendering happens here, in one job for all tables, so each table's own write is a plain
+    projection of ``values[i]`` with little code to generate."""
     w = written.select("land_id", "upload_id", "sheet_name", "header_row", "data_start_row_index", "width", "date_system")
     rows = t.sheet_rows.select("upload_id", "sheet_name", "row_index", "cells", "kinds").join(w, ["upload_id", "sheet_name"]).where(
         (F.col("row_index") > F.col("header_row")) & (F.col("row_index") >= F.col("data_start_row_index"))
@@ -266,12 +269,12 @@ def landed_cells_of(spark: SparkSession, run: LandingRun, headers_names: DataFra
     staged = spark.read.parquet(run.staging)
     written = run.report.where(F.col("status") == "written").select("land_id", "root", "folder", "input_path", "sheet_name", "names")
     cells = staged.join(written, "land_id").select(
-        "root", "folder", "row_index", "input_path", "sheet_name",
-        F.posexplode(F.arrays_zip(F.col("names").alias("n"), F.col("values").alias("v"))).alias("pos0", "z"),
+        "root", "folder", "row_index", "input_path", "sheet_name", "values",
+        F.posexplode("names").alias("pos0", "column_name"),
     )
     return cells.select(
         "root", "folder", "row_index", (F.col("pos0") + 1).cast("int").alias("position"),
-        F.col("z.n").alias("column_name"), F.col("z.v").alias("value"),
+        "column_name", F.get(F.col("values"), F.col("pos0")).alias("value"),
         F.col("input_path").alias("source_file_name"), "sheet_name",
     )
 
