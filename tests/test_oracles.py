@@ -27,9 +27,22 @@ PAIRS = [
     ("sheets", "sheet_profile", "SHEET_PROFILE_SQL"),
     ("sheets", "error_cells", "ERROR_CELLS_SQL"),
     ("sheets", "class_name_variants", "CLASS_NAME_VARIANTS_SQL"),
+    ("landing", "ingest_manifests", "INGEST_MANIFESTS_SQL"),
+    ("landing", "run_report", "RUN_REPORT_SQL"),
+    ("landing", "rerun_manifests", "RERUN_MANIFESTS_SQL"),
+    ("landing", "force_reingest", "FORCE_REINGEST_SQL"),
+    ("landing", "stale_landed_sheets", "STALE_LANDED_SHEETS_SQL"),
+    ("landing", "manifest_coverage", "MANIFEST_COVERAGE_SQL"),
 ]
 
 
+def test_nonempty_sheets_matches_sql(spark):
+    from sheetlake.plans import headers, landing
+
+    root = tables_dir("odd")
+    assert_same(headers.nonempty_sheets(spark, root), root, landing.NONEMPTY_SHEETS_SQL)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("module,fn,sql", PAIRS, ids=[p[1] for p in PAIRS])
 def test_query_matches_sql(spark, scale, module, fn, sql):
