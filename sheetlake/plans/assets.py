@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetlake.plans.current import SHEET_KEY, CurrentSheets, asset_rows, cell_of
+from sheetlake.plans.current import CURRENT_KEY_CTE, SHEET_KEY, CurrentSheets, asset_rows, cell_of, sql_position, sql_render
 from sheetlake.sources.tables import Tables
 
 
@@ -82,3 +82,46 @@ def meter_orphan_service_points(spark: SparkSession, root: str) -> DataFrame:
     return meters.join(points, ["upload_id", "service_point"], "left_anti").select(
         "upload_id", "row_index", F.col("asset_id").alias("meter_asset_id"), "service_point"
     )
+
+
+_CLASS_ASSETS_CTE = "WITH " + CURRENT_KEY_CTE + """,
+classed AS (
+  SELECT a.*, c.network, c.voltage_level, """ + sql_position("status") + """ AS status_pos
+  FROM assetrow a JOIN asset_classes c ON c.class_code = a.sheet_name),
+statused AS (
+  SELECT *, CASE WHEN status_pos IS NULL THEN NULL ELSE """ + sql_render("cells[status_pos]", "kinds[status_pos]", "date_system") + """ END AS status
+  FROM classed)
+"""
+
+ASSET_STATUS_COUNTS_SQL = _CLASS_ASSETS_CTE + """
+SELECT sheet_name AS class_code, status, count(*) AS n_assets FROM statused GROUP BY 1, 2
+"""
+
+ASSETS_BY_NETWORK_SQL = _CLASS_ASSETS_CTE + """
+SELECT network, voltage_level, count(*) AS n_assets,
+       count(DISTINCT (upload_id, sheet_name)) AS n_sheets, count(DISTINCT upload_id) AS n_workbooks
+FROM statused GROUP BY 1, 2
+"""
+
+DUPLICATE_ASSET_IDS_SQL = "WITH " + CURRENT_KEY_CTE + """
+SELECT upload_id, sheet_name, asset_id, count(*) AS n_rows, list_sort(list(row_index)) AS row_indexes,
+       count(DISTINCT to_json(cells)) = 1 AS identical
+FROM assetrow GROUP BY 1, 2, 3 HAVING count(*) >= 2
+"""
+
+METER_ORPHAN_SERVICE_POINTS_SQL = "WITH " + CURRENT_KEY_CTE + """,
+both_sheets AS (
+  SELECT upload_id FROM workbook_sheets WHERE sheet_name IN ('AST_METER', 'AST_SERVICE_POINT')
+  GROUP BY upload_id HAVING count(DISTINCT sheet_name) = 2),
+meters AS (
+  SELECT a.*, """ + sql_position("service_point", "service_point_id") + """ AS ref_pos
+  FROM assetrow a WHERE a.sheet_name = 'AST_METER' AND a.upload_id IN (SELECT upload_id FROM both_sheets)),
+refs AS (
+  SELECT upload_id, row_index, asset_id AS meter_asset_id,
+         CASE WHEN ref_pos IS NULL THEN NULL ELSE """ + sql_render("cells[ref_pos]", "kinds[ref_pos]", "date_system") + """ END AS service_point
+  FROM meters),
+points AS (SELECT upload_id, asset_id FROM assetrow WHERE sheet_name = 'AST_SERVICE_POINT')
+SELECT r.* FROM refs r
+WHERE r.service_point IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM points p WHERE p.upload_id = r.upload_id AND p.asset_id = r.service_point)
+"""

@@ -119,3 +119,67 @@ class CurrentSheets:
 
     def assets(self) -> DataFrame:
         return asset_rows(self.rows, self.headers)
+
+
+# ---------------------------------------------------------------------------------------------
+# The same frames stated in SQL (DuckDB dialect), for checking the reports built on them.
+# Deduplication only ever appends "_<digits>", so the first header cell that cleans to
+# asset_id, status or service_point keeps that exact name, and SQL can find those columns
+# without the sequential naming rule.
+
+_SQL_WS = r"[\t\n\x0b\f\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+
+def sql_render(v: str, k: str, ds: str) -> str:
+    """SQL text rendering stored value ``v`` of kind ``k`` in date system ``ds``."""
+    ms = f"CAST(round(TRY_CAST({v} AS DECIMAL(38,12)) * 86400000) AS BIGINT)"
+    base = f"(CASE WHEN {ds} = 1904 THEN TIMESTAMP '1904-01-01' ELSE TIMESTAMP '1899-12-30' END)"
+    date = (
+        f"strftime({base} + to_milliseconds({ms}), '%Y-%m-%d %H:%M:%S')"
+        f" || CASE WHEN {ms} % 1000 <> 0 THEN '.' || lpad(CAST({ms} % 1000 AS VARCHAR), 3, '0') ELSE '' END"
+    )
+    return (
+        f"(CASE WHEN {k} IS NULL THEN NULL"
+        f" WHEN {k} = 'b' THEN CASE {v} WHEN '1' THEN 'true' WHEN '0' THEN 'false' ELSE {v} END"
+        f" WHEN {k} = 'date' THEN {date} ELSE {v} END)"
+    )
+
+
+def sql_clean(x: str) -> str:
+    """SQL text cleaning a header cell into a column name (before deduplication)."""
+    stripped = f"regexp_replace({x}, '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g')"
+    lowered = f"lower(regexp_replace({stripped}, '[^\\p{{L}}\\p{{N}}_]', '_', 'g'))"
+    return f"(CASE WHEN {x} IS NULL OR {lowered} = '' THEN 'col' ELSE {lowered} END)"
+
+
+def sql_position(*names: str) -> str:
+    """SQL text: 1-based position of the first header cell (``h_cells``/``h_kinds``) that
+    cleans to one of ``names``."""
+    cell = sql_clean(sql_render("h_cells[i]", "h_kinds[i]", "date_system"))
+    listed = ", ".join(f"'{n}'" for n in names)
+    return f"list_filter(range(1, len(h_cells) + 1), lambda i: {cell} IN ({listed}))[1]"
+
+
+CURRENT_KEY_CTE = """
+cur AS (
+  SELECT path, arg_max(upload_id, version) AS upload_id, arg_max(date_system, version) AS date_system
+  FROM (SELECT DISTINCT upload_id, path, version, date_system FROM workbook_uploads) GROUP BY path),
+crow AS (
+  SELECT r.upload_id, r.sheet_name, r.row_index, r.cells, r.kinds, c.path, c.date_system
+  FROM sheet_rows r JOIN cur c USING (upload_id)),
+keyrow AS (
+  SELECT upload_id, sheet_name, min(row_index) AS header_row FROM crow
+  WHERE len(list_filter(range(1, len(cells) + 1), lambda i: """ + sql_clean(sql_render("cells[i]", "kinds[i]", "date_system")) + """ = 'asset_id')) > 0
+  GROUP BY 1, 2),
+keyhead AS (
+  SELECT k.upload_id, k.sheet_name, k.header_row, c.path, c.date_system, c.cells AS h_cells, c.kinds AS h_kinds
+  FROM keyrow k JOIN crow c ON c.upload_id = k.upload_id AND c.sheet_name = k.sheet_name AND c.row_index = k.header_row),
+keyed AS (
+  SELECT *, """ + sql_position("asset_id") + """ AS id_pos FROM keyhead),
+datarow AS (
+  SELECT c.*, k.header_row, k.id_pos, k.h_cells, k.h_kinds
+  FROM crow c JOIN keyed k ON c.upload_id = k.upload_id AND c.sheet_name = k.sheet_name AND c.row_index > k.header_row),
+assetrow AS (
+  SELECT *, """ + sql_render("cells[id_pos]", "kinds[id_pos]", "date_system") + """ AS asset_id
+  FROM datarow WHERE """ + sql_render("cells[id_pos]", "kinds[id_pos]", "date_system") + """ IS NOT NULL)
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sheetlake.functions.cells import render_cell
 from sheetlake.functions.naming import folder_name
 from sheetlake.functions.sheets import declared_columns, has_value
-from sheetlake.plans.current import SHEET_KEY, CurrentSheets, all_rows, data_rows, key_headers
+from sheetlake.plans.current import CURRENT_KEY_CTE, SHEET_KEY, CurrentSheets, all_rows, data_rows, key_headers
 from sheetlake.plans.uploads import current_uploads, distinct_uploads
 from sheetlake.sources.tables import Tables
 
@@ -157,6 +157,15 @@ def draft_manifest_entries(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+DRAFT_MANIFEST_ENTRIES_SQL = "WITH " + CURRENT_KEY_CTE + """
+SELECT k.path, k.sheet_name, k.header_row AS header_row_index, min(d.row_index) AS data_start_row_index,
+       regexp_replace(k.sheet_name, '[^A-Za-z0-9_]', '_', 'g') AS folder
+FROM keyed k JOIN datarow d USING (upload_id, sheet_name)
+WHERE NOT EXISTS (SELECT 1 FROM manifest_entries m WHERE m.input_path = k.path AND m.sheet_name = k.sheet_name)
+GROUP BY 1, 2, 3
+"""
+
+
 def ragged_rows(spark: SparkSession, root: str) -> DataFrame:
     """Rows after a current sheet's key header holding a value beyond the header width."""
     t = Tables(spark, root)
@@ -175,6 +184,23 @@ def ragged_rows(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+RAGGED_ROWS_SQL = "WITH " + CURRENT_KEY_CTE + """,
+dims AS (
+  SELECT upload_id, sheet_name,
+         max(CASE WHEN dimension IS NULL OR upper(regexp_extract(dimension, '([A-Za-z]+)[0-9]*$', 1)) = '' THEN NULL ELSE
+             list_reduce(list_transform(string_split(upper(regexp_extract(dimension, '([A-Za-z]+)[0-9]*$', 1)), ''),
+                                        lambda ch: ascii(ch) - 64), lambda a, b: a * 26 + b) END) AS declared
+  FROM workbook_sheets GROUP BY 1, 2),
+w AS (
+  SELECT d.*, greatest(len(d.h_cells), coalesce(m.declared, 0)) AS width
+  FROM datarow d LEFT JOIN dims m USING (upload_id, sheet_name)),
+x AS (
+  SELECT *, list_filter(range(1, len(cells) + 1), lambda i: i > width AND cells[i] IS NOT NULL) AS extra FROM w)
+SELECT upload_id, sheet_name, row_index, len(cells) AS n_cells, extra[1] AS first_extra, CAST(width AS INTEGER) AS width
+FROM x WHERE len(extra) > 0
+"""
+
+
 def duplicate_data_rows(spark: SparkSession, root: str) -> DataFrame:
     """Copy-pasted duplicate data rows (equal cells and kinds) inside each current sheet."""
     t = Tables(spark, root)
@@ -192,6 +218,14 @@ def duplicate_data_rows(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+DUPLICATE_DATA_ROWS_SQL = "WITH " + CURRENT_KEY_CTE + """
+SELECT upload_id, sheet_name, min(row_index) AS first_row_index, count(*) AS n_copies,
+       list_sort(list(row_index)) AS row_indexes
+FROM datarow WHERE len(list_filter(cells, lambda x: x IS NOT NULL)) > 0
+GROUP BY upload_id, sheet_name, to_json(cells), to_json(kinds) HAVING count(*) >= 2
+"""
+
+
 def schema_groups(spark: SparkSession, root: str) -> DataFrame:
     """Current sheets grouped by name and exact column list, to plan combined loads."""
     t = Tables(spark, root)

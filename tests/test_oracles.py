@@ -33,6 +33,13 @@ PAIRS = [
     ("landing", "force_reingest", "FORCE_REINGEST_SQL"),
     ("landing", "stale_landed_sheets", "STALE_LANDED_SHEETS_SQL"),
     ("landing", "manifest_coverage", "MANIFEST_COVERAGE_SQL"),
+    ("sheets", "draft_manifest_entries", "DRAFT_MANIFEST_ENTRIES_SQL"),
+    ("sheets", "ragged_rows", "RAGGED_ROWS_SQL"),
+    ("sheets", "duplicate_data_rows", "DUPLICATE_DATA_ROWS_SQL"),
+    ("assets", "asset_status_counts", "ASSET_STATUS_COUNTS_SQL"),
+    ("assets", "assets_by_network", "ASSETS_BY_NETWORK_SQL"),
+    ("assets", "duplicate_asset_ids", "DUPLICATE_ASSET_IDS_SQL"),
+    ("assets", "meter_orphan_service_points", "METER_ORPHAN_SERVICE_POINTS_SQL"),
 ]
 
 
