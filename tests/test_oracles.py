@@ -40,6 +40,10 @@ PAIRS = [
     ("assets", "assets_by_network", "ASSETS_BY_NETWORK_SQL"),
     ("assets", "duplicate_asset_ids", "DUPLICATE_ASSET_IDS_SQL"),
     ("assets", "meter_orphan_service_points", "METER_ORPHAN_SERVICE_POINTS_SQL"),
+    ("headers", "normalize_columns", "NORMALIZE_COLUMNS_SQL"),
+    ("headers", "dedupe_columns", "DEDUPE_COLUMNS_SQL"),
+    ("headers", "column_mapping", "COLUMN_MAPPING_SQL"),
+    ("headers", "promote_header", "PROMOTE_HEADER_SQL"),
 ]
 
 
