@@ -160,19 +160,42 @@ def sql_position(*names: str) -> str:
     return f"list_filter(range(1, len(h_cells) + 1), lambda i: {cell} IN ({listed}))[1]"
 
 
-CURRENT_KEY_CTE = """
-cur AS (
-  SELECT path, arg_max(upload_id, version) AS upload_id, arg_max(date_system, version) AS date_system
-  FROM (SELECT DISTINCT upload_id, path, version, date_system FROM workbook_uploads) GROUP BY path),
+def sql_unique_names(source: str, keys: str) -> str:
+    """SQL text of a recursive CTE ``deduped`` giving each (``keys``, position, name) row of
+    ``source`` its unique column_name: the name if free, else name_k with the smallest free k."""
+    taken = "['source_file_name', 'sheet_name', 'ingestion_timestamp']"
+    key_join = " AND ".join(f"n.{k.strip()} = d.{k.strip()}" for k in keys.split(","))
+    pick = (
+        "CASE WHEN NOT list_contains(d.taken, n.name) THEN n.name ELSE n.name || '_' || "
+        "CAST(list_filter(range(1, len(d.taken) + 2), lambda k: NOT list_contains(d.taken, n.name || '_' || CAST(k AS VARCHAR)))[1] AS VARCHAR) END"
+    )
+    return f"""
+deduped AS (
+  WITH RECURSIVE d({keys}, position, name, column_name, taken) AS (
+    SELECT DISTINCT {keys}, 0, CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR), {taken} FROM {source}
+    UNION ALL
+    SELECT {", ".join("n." + k.strip() for k in keys.split(","))}, n.position, n.name, {pick}, list_append(d.taken, {pick})
+    FROM d JOIN {source} n ON {key_join} AND n.position = d.position + 1)
+  SELECT * EXCLUDE (taken) FROM d WHERE position > 0)
+"""
+
+
+def sql_key_cte(uploads: str) -> str:
+    """SQL text of the key-header CTEs over the uploads chosen by the CTE text ``uploads``
+    (``cur``: path, upload_id, version, date_system)."""
+    return uploads + KEY_CTE_BODY
+
+
+KEY_CTE_BODY = """,
 crow AS (
-  SELECT r.upload_id, r.sheet_name, r.row_index, r.cells, r.kinds, c.path, c.date_system
+  SELECT r.upload_id, r.sheet_name, r.row_index, r.cells, r.kinds, c.path, c.version, c.date_system
   FROM sheet_rows r JOIN cur c USING (upload_id)),
 keyrow AS (
   SELECT upload_id, sheet_name, min(row_index) AS header_row FROM crow
   WHERE len(list_filter(range(1, len(cells) + 1), lambda i: """ + sql_clean(sql_render("cells[i]", "kinds[i]", "date_system")) + """ = 'asset_id')) > 0
   GROUP BY 1, 2),
 keyhead AS (
-  SELECT k.upload_id, k.sheet_name, k.header_row, c.path, c.date_system, c.cells AS h_cells, c.kinds AS h_kinds
+  SELECT k.upload_id, k.sheet_name, k.header_row, c.path, c.version, c.date_system, c.cells AS h_cells, c.kinds AS h_kinds
   FROM keyrow k JOIN crow c ON c.upload_id = k.upload_id AND c.sheet_name = k.sheet_name AND c.row_index = k.header_row),
 keyed AS (
   SELECT *, """ + sql_position("asset_id") + """ AS id_pos FROM keyhead),
@@ -183,3 +206,30 @@ assetrow AS (
   SELECT *, """ + sql_render("cells[id_pos]", "kinds[id_pos]", "date_system") + """ AS asset_id
   FROM datarow WHERE """ + sql_render("cells[id_pos]", "kinds[id_pos]", "date_system") + """ IS NOT NULL)
 """
+
+LATEST_UPLOADS_CTE = """
+cur AS (
+  SELECT path, arg_max(upload_id, version) AS upload_id, max(version) AS version, arg_max(date_system, version) AS date_system
+  FROM (SELECT DISTINCT upload_id, path, version, date_system FROM workbook_uploads) GROUP BY path)"""
+
+ALL_UPLOADS_CTE = """
+cur AS (SELECT DISTINCT upload_id, path, version, date_system FROM workbook_uploads)"""
+
+CURRENT_KEY_CTE = sql_key_cte(LATEST_UPLOADS_CTE)
+
+
+def sql_named_values_cte(uploads: str) -> str:
+    """Key-header CTEs plus ``deduped`` header names and ``cvalues``: every data row value with
+    its column name, rendered value, stored value and kind."""
+    name = sql_clean(sql_render("k.h_cells[g.position]", "k.h_kinds[g.position]", "k.date_system"))
+    value = sql_render("d.cells[n.position]", "d.kinds[n.position]", "d.date_system")
+    return sql_key_cte(uploads) + """,
+hpos AS (
+  SELECT k.upload_id, k.sheet_name, g.position, """ + name + """ AS name
+  FROM keyhead k, LATERAL (SELECT unnest(range(1, len(k.h_cells) + 1)) AS position) g),
+""" + sql_unique_names("hpos", "upload_id, sheet_name") + """,
+cvalues AS (
+  SELECT d.upload_id, d.sheet_name, d.path, d.row_index, n.position, n.column_name,
+         """ + value + """ AS value, d.kinds[n.position] AS kind, d.cells[n.position] AS stored
+  FROM datarow d JOIN deduped n USING (upload_id, sheet_name))
+"""

@@ -172,28 +172,8 @@ def promote_header(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------------
 # The same header steps stated in SQL (DuckDB dialect), for checking the plans above.
 
-def _sql_unique_names(source: str, keys: str) -> str:
-    """SQL text of a recursive CTE ``deduped`` giving each (``keys``, position, name) row of
-    ``source`` its unique column_name: the name if free, else name_k with the smallest free k."""
-    taken = "['source_file_name', 'sheet_name', 'ingestion_timestamp']"
-    key_join = " AND ".join(f"n.{k.strip()} = d.{k.strip()}" for k in keys.split(","))
-    pick = (
-        "CASE WHEN NOT list_contains(d.taken, n.name) THEN n.name ELSE n.name || '_' || "
-        "CAST(list_filter(range(1, len(d.taken) + 2), lambda k: NOT list_contains(d.taken, n.name || '_' || CAST(k AS VARCHAR)))[1] AS VARCHAR) END"
-    )
-    return f"""
-deduped AS (
-  WITH RECURSIVE d({keys}, position, name, column_name, taken) AS (
-    SELECT DISTINCT {keys}, 0, CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR), {taken} FROM {source}
-    UNION ALL
-    SELECT {", ".join("n." + k.strip() for k in keys.split(","))}, n.position, n.name, {pick}, list_append(d.taken, {pick})
-    FROM d JOIN {source} n ON {key_join} AND n.position = d.position + 1)
-  SELECT * EXCLUDE (taken) FROM d WHERE position > 0)
-"""
-
-
 def _header_cells_cte() -> str:
-    from sheetlake.plans.current import sql_clean, sql_render
+    from sheetlake.plans.current import sql_clean, sql_render, sql_unique_names
     from sheetlake.plans.landing import _OUTCOMES_CTE
 
     raw = sql_render("s.cells[g.position]", "s.kinds[g.position]", "h.date_system")
@@ -203,7 +183,7 @@ positions AS (
   FROM shaped h JOIN sheet_rows s ON s.upload_id = h.upload_id AND s.sheet_name = h.sheet_name AND s.row_index = h.header_row,
        LATERAL (SELECT unnest(range(1, h.width + 1)) AS position) g),
 cleaned AS (SELECT *, """ + sql_clean("raw_name") + """ AS name FROM positions),
-""" + _sql_unique_names("cleaned", "manifest_id, entry_no")
+""" + sql_unique_names("cleaned", "manifest_id, entry_no")
 
 
 NORMALIZE_COLUMNS_SQL = _header_cells_cte() + """

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sheetlake.functions.cells import render_cell
 from sheetlake.functions.naming import folder_name
 from sheetlake.functions.sheets import declared_columns, has_value
-from sheetlake.plans.current import CURRENT_KEY_CTE, SHEET_KEY, CurrentSheets, all_rows, data_rows, key_headers
+from sheetlake.plans.current import ALL_UPLOADS_CTE, CURRENT_KEY_CTE, LATEST_UPLOADS_CTE, SHEET_KEY, sql_named_values_cte, CurrentSheets, all_rows, data_rows, key_headers
 from sheetlake.plans.uploads import current_uploads, distinct_uploads
 from sheetlake.sources.tables import Tables
 
@@ -258,3 +258,27 @@ def header_drift(spark: SparkSession, root: str) -> DataFrame:
         F.explode(F.array_except("old_names", "names")).alias("column_name"), F.lit("removed").alias("change"),
     )
     return added.unionByName(removed)
+
+
+SCHEMA_GROUPS_SQL = "WITH " + sql_named_values_cte(LATEST_UPLOADS_CTE) + """,
+cols AS (SELECT upload_id, sheet_name, list(column_name ORDER BY position) AS columns FROM deduped GROUP BY 1, 2),
+n AS (SELECT upload_id, sheet_name, count(*) AS n FROM datarow GROUP BY 1, 2)
+SELECT c.sheet_name, c.columns, count(*) AS n_sheets, CAST(coalesce(sum(n.n), 0) AS BIGINT) AS n_data_rows
+FROM cols c LEFT JOIN n USING (upload_id, sheet_name) GROUP BY 1, 2
+"""
+
+HEADER_DRIFT_SQL = "WITH " + sql_named_values_cte(ALL_UPLOADS_CTE) + """,
+versions AS (
+  SELECT path, version, lag(version) OVER (PARTITION BY path ORDER BY version) AS prev_version
+  FROM (SELECT DISTINCT path, version FROM cur)),
+sets AS (
+  SELECT k.path, k.version, k.sheet_name, list(d.column_name) AS names
+  FROM keyhead k JOIN deduped d USING (upload_id, sheet_name) GROUP BY 1, 2, 3),
+pairs AS (
+  SELECT n.path, n.sheet_name, v.prev_version AS from_version, n.version AS to_version, o.names AS old_names, n.names AS new_names
+  FROM sets n JOIN versions v ON v.path = n.path AND v.version = n.version
+  JOIN sets o ON o.path = n.path AND o.version = v.prev_version AND o.sheet_name = n.sheet_name)
+SELECT path, sheet_name, from_version, to_version, unnest(list_filter(new_names, lambda x: NOT list_contains(old_names, x))) AS column_name, 'added' AS change FROM pairs
+UNION ALL
+SELECT path, sheet_name, from_version, to_version, unnest(list_filter(old_names, lambda x: NOT list_contains(new_names, x))), 'removed' FROM pairs
+"""

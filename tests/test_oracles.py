@@ -44,6 +44,12 @@ PAIRS = [
     ("headers", "dedupe_columns", "DEDUPE_COLUMNS_SQL"),
     ("headers", "column_mapping", "COLUMN_MAPPING_SQL"),
     ("headers", "promote_header", "PROMOTE_HEADER_SQL"),
+    ("profiles", "column_profile", "COLUMN_PROFILE_SQL"),
+    ("profiles", "approx_top_values", "APPROX_TOP_VALUES_SQL"),
+    ("profiles", "infer_column_types", "INFER_COLUMN_TYPES_SQL"),
+    ("profiles", "mixed_kind_columns", "MIXED_KIND_COLUMNS_SQL"),
+    ("sheets", "schema_groups", "SCHEMA_GROUPS_SQL"),
+    ("sheets", "header_drift", "HEADER_DRIFT_SQL"),
 ]
 
 
