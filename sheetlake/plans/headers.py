@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 from sheetlake.functions.cells import render_cell, render_cells
 from sheetlake.functions.naming import clean_name, column_names, shown_name
 from sheetlake.functions.sheets import declared_columns, has_value_beyond
+from sheetlake.plans.current import sql_render
 from sheetlake.plans.manifests import resolve_workbooks, with_routing
+from sheetlake.plans.statements import header_cells_cte
 from sheetlake.sources.tables import Tables
 
 ENTRY_KEY = ["manifest_id", "entry_no"]
@@ -172,29 +174,15 @@ def promote_header(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------------
 # The same header steps stated in SQL (DuckDB dialect), for checking the plans above.
 
-def _header_cells_cte() -> str:
-    from sheetlake.plans.current import sql_clean, sql_render, sql_unique_names
-    from sheetlake.plans.landing import _OUTCOMES_CTE
-
-    raw = sql_render("s.cells[g.position]", "s.kinds[g.position]", "h.date_system")
-    return _OUTCOMES_CTE + """,
-positions AS (
-  SELECT h.manifest_id, h.entry_no, g.position, """ + raw + """ AS raw_name
-  FROM shaped h JOIN sheet_rows s ON s.upload_id = h.upload_id AND s.sheet_name = h.sheet_name AND s.row_index = h.header_row,
-       LATERAL (SELECT unnest(range(1, h.width + 1)) AS position) g),
-cleaned AS (SELECT *, """ + sql_clean("raw_name") + """ AS name FROM positions),
-""" + sql_unique_names("cleaned", "manifest_id, entry_no")
-
-
-NORMALIZE_COLUMNS_SQL = _header_cells_cte() + """
+NORMALIZE_COLUMNS_SQL = header_cells_cte() + """
 SELECT manifest_id, entry_no, position, raw_name, name FROM cleaned
 """
 
-DEDUPE_COLUMNS_SQL = _header_cells_cte() + """
+DEDUPE_COLUMNS_SQL = header_cells_cte() + """
 SELECT manifest_id, entry_no, position, name, column_name FROM deduped
 """
 
-COLUMN_MAPPING_SQL = _header_cells_cte() + """,
+COLUMN_MAPPING_SQL = header_cells_cte() + """,
 shown AS (
   SELECT c.manifest_id, c.entry_no, c.position,
          CASE WHEN c.raw_name IS NULL THEN 'col' ELSE regexp_replace(c.raw_name,
@@ -206,10 +194,8 @@ SELECT * FROM shown WHERE shown <> column_name
 
 
 def _promote_sql() -> str:
-    from sheetlake.plans.current import sql_render
-
     value = sql_render("s.cells[d.position]", "s.kinds[d.position]", "h.date_system")
-    return _header_cells_cte() + """
+    return header_cells_cte() + """
 SELECT h.manifest_id, h.entry_no, s.row_index, d.position, d.column_name, """ + value + """ AS value
 FROM shaped h
 JOIN checks c USING (manifest_id, entry_no)

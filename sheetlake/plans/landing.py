@@ -37,7 +37,8 @@ from sheetlake.functions.naming import LINEAGE_COLUMNS
 from sheetlake.operators.columns import add_lineage
 from sheetlake.operators.sink import parquet_land
 from sheetlake.plans.headers import ENTRY_KEY, entry_checks, entry_data_rows, entry_headers, resolved_entries
-from sheetlake.plans.manifests import _ENTRIES_SQL, _LANDED_FOLDERS_SQL, _RESOLVED_SQL
+from sheetlake.plans.current import sql_render
+from sheetlake.plans.statements import OUTCOMES_CTE, header_cells_cte
 from sheetlake.session import scratch_dir
 from sheetlake.sources.listing import landed_folders, list_landing_roots
 from sheetlake.sources.tables import Tables
@@ -524,70 +525,14 @@ def stale_landed_sheets(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------------
 # The same outcomes stated in SQL (DuckDB dialect), for checking the plan above.
 
-_OUTCOMES_CTE = "WITH " + _LANDED_FOLDERS_SQL + "," + _ENTRIES_SQL + "," + _RESOLVED_SQL + """,
-catalog AS (
-  SELECT upload_id, sheet_name,
-         max(CASE WHEN dimension IS NULL OR upper(regexp_extract(dimension, '([A-Za-z]+)[0-9]*$', 1)) = '' THEN NULL ELSE
-             list_reduce(list_transform(string_split(upper(regexp_extract(dimension, '([A-Za-z]+)[0-9]*$', 1)), ''),
-                                        lambda ch: ascii(ch) - 64), lambda a, b: a * 26 + b) END) AS declared
-  FROM workbook_sheets GROUP BY 1, 2),
-readable AS (
-  SELECT r.*, c.declared FROM resolved r JOIN catalog c USING (upload_id, sheet_name) WHERE r.manifest_valid),
-header AS (
-  SELECT d.manifest_id, d.entry_no, arg_min(s.row_index, s.row_index) AS header_row, arg_min(len(s.cells), s.row_index) AS n_header
-  FROM readable d JOIN sheet_rows s ON s.upload_id = d.upload_id AND s.sheet_name = d.sheet_name AND s.row_index >= d.header_row_index
-  GROUP BY 1, 2),
-shaped AS (
-  SELECT d.*, h.header_row, greatest(h.n_header, coalesce(d.declared, 0)) AS width
-  FROM readable d JOIN header h USING (manifest_id, entry_no)),
-checks AS (
-  SELECT d.manifest_id, d.entry_no, count(*) AS n_data_rows,
-         bool_or(len(list_filter(s.cells[d.width + 1:], lambda x: x IS NOT NULL)) > 0) AS ragged
-  FROM shaped d JOIN sheet_rows s ON s.upload_id = d.upload_id AND s.sheet_name = d.sheet_name
-   AND s.row_index > d.header_row AND s.row_index >= d.data_start_row_index
-  GROUP BY 1, 2),
-own AS (
-  SELECT r.manifest_id, r.entry_no, r.root, r.folder, r.input_path, r.sheet_name, r.upload_id, r.version,
-         r.submitted_at, c.n_data_rows,
-         CASE WHEN NOT r.manifest_valid THEN 'invalid'
-              WHEN r.upload_id IS NULL THEN 'failed'
-              WHEN NOT EXISTS (SELECT 1 FROM workbook_sheets w WHERE w.upload_id = r.upload_id AND w.sheet_name = r.sheet_name) THEN 'failed'
-              WHEN sh.header_row IS NULL OR c.n_data_rows IS NULL THEN 'too_short'
-              WHEN c.ragged THEN 'failed'
-              ELSE 'written' END AS own_status,
-         CASE WHEN NOT r.manifest_valid THEN 'manifest lacks a required key'
-              WHEN r.upload_id IS NULL THEN 'no upload of input_path by submitted_at'
-              WHEN NOT EXISTS (SELECT 1 FROM workbook_sheets w WHERE w.upload_id = r.upload_id AND w.sheet_name = r.sheet_name) THEN 'no sheet of that name in the workbook'
-              WHEN sh.header_row IS NULL THEN 'no header row'
-              WHEN c.n_data_rows IS NULL THEN 'no data row'
-              WHEN c.ragged THEN 'a data row holds a value beyond the header width' END AS own_error
-  FROM resolved r
-  LEFT JOIN shaped sh USING (manifest_id, entry_no)
-  LEFT JOIN checks c USING (manifest_id, entry_no)),
-ordered AS (
-  SELECT *,
-         min(CASE WHEN own_status = 'written' THEN (submitted_at, manifest_id, entry_no) END)
-           OVER (PARTITION BY root, folder) AS first_written,
-         max(CASE WHEN own_status = 'written' THEN (submitted_at, manifest_id, entry_no) END)
-           OVER (PARTITION BY root, folder) AS last_written
-  FROM own),
-outcomes AS (
-  SELECT o.*,
-         CASE WHEN o.own_status <> 'invalid' AND (
-                   EXISTS (SELECT 1 FROM landed_folders l WHERE l.landed AND l.output_path = o.root AND l.folder = o.folder)
-                   OR (submitted_at, manifest_id, entry_no) > o.first_written)
-              THEN 'skipped' ELSE o.own_status END AS status
-  FROM ordered o)
-"""
-
-INGEST_MANIFESTS_SQL = _OUTCOMES_CTE + """
+INGEST_MANIFESTS_SQL = OUTCOMES_CTE + """
 SELECT manifest_id, entry_no, folder, status,
        CASE WHEN status = 'written' THEN n_data_rows END AS n_rows,
        CASE WHEN status IN ('failed', 'invalid') THEN own_error END AS error
 FROM outcomes
 """
 
-RUN_REPORT_SQL = _OUTCOMES_CTE + """
+RUN_REPORT_SQL = OUTCOMES_CTE + """
 SELECT manifest_id, count(*) AS n_entries,
        count(*) FILTER (WHERE status = 'written') AS n_written,
        count(*) FILTER (WHERE status = 'skipped') AS n_skipped,
@@ -598,26 +543,26 @@ SELECT manifest_id, count(*) AS n_entries,
 FROM outcomes GROUP BY manifest_id
 """
 
-RERUN_MANIFESTS_SQL = _OUTCOMES_CTE + """
+RERUN_MANIFESTS_SQL = OUTCOMES_CTE + """
 SELECT manifest_id, entry_no, folder,
        CASE WHEN status IN ('written', 'skipped') THEN 'skipped' ELSE status END AS status,
        CAST(NULL AS BIGINT) AS n_rows
 FROM outcomes
 """
 
-FORCE_REINGEST_SQL = _OUTCOMES_CTE + """
+FORCE_REINGEST_SQL = OUTCOMES_CTE + """
 SELECT manifest_id, entry_no, folder, own_status AS status,
        CASE WHEN own_status = 'written' THEN n_data_rows END AS n_rows,
        CASE WHEN own_status = 'written' THEN (submitted_at, manifest_id, entry_no) = last_written END AS is_final
 FROM outcomes
 """
 
-NONEMPTY_SHEETS_SQL = _OUTCOMES_CTE + """
+NONEMPTY_SHEETS_SQL = OUTCOMES_CTE + """
 SELECT s.manifest_id, s.entry_no, s.input_path AS source_file_name, s.sheet_name, c.n_data_rows AS n_rows
 FROM shaped s JOIN checks c USING (manifest_id, entry_no)
 """
 
-STALE_LANDED_SHEETS_SQL = _OUTCOMES_CTE + """
+STALE_LANDED_SHEETS_SQL = OUTCOMES_CTE + """
 SELECT o.manifest_id, o.entry_no, o.folder, o.version AS used_version,
        max(u.version) AS latest_version, count(*) FILTER (WHERE u.version > o.version) AS n_newer
 FROM outcomes o JOIN (SELECT DISTINCT path, version FROM uploads) u ON u.path = o.input_path
@@ -625,7 +570,7 @@ WHERE o.status = 'written'
 GROUP BY 1, 2, 3, 4 HAVING max(u.version) > o.version
 """
 
-MANIFEST_COVERAGE_SQL = _OUTCOMES_CTE + """,
+MANIFEST_COVERAGE_SQL = OUTCOMES_CTE + """,
 cur AS (SELECT path, arg_max(upload_id, version) AS upload_id FROM workbook_uploads GROUP BY path)
 SELECT c.upload_id, c.path, count(*) AS n_sheets,
        count(*) FILTER (WHERE EXISTS (SELECT 1 FROM manifest_entries m WHERE m.input_path = c.path AND m.sheet_name = s.sheet_name)) AS n_named,
@@ -633,3 +578,44 @@ SELECT c.upload_id, c.path, count(*) AS n_sheets,
 FROM cur c JOIN workbook_sheets s ON s.upload_id = c.upload_id
 GROUP BY 1, 2
 """
+
+
+def _written_cells_sql() -> str:
+    value = sql_render("s.cells[d.position]", "s.kinds[d.position]", "h.date_system")
+    return header_cells_cte() + """,
+written_cells AS (
+  SELECT o.root, o.folder, s.row_index, d.position, d.column_name, """ + value + """ AS value,
+         o.input_path AS source_file_name, o.sheet_name
+  FROM outcomes o JOIN shaped h USING (manifest_id, entry_no)
+  JOIN sheet_rows s ON s.upload_id = h.upload_id AND s.sheet_name = h.sheet_name
+   AND s.row_index > h.header_row AND s.row_index >= h.data_start_row_index
+  JOIN deduped d ON d.manifest_id = o.manifest_id AND d.entry_no = o.entry_no
+  WHERE o.status = 'written')
+"""
+
+
+LANDED_CELLS_SQL = _written_cells_sql() + """
+SELECT * FROM written_cells
+"""
+
+LANDED_SCAN_SQL = _written_cells_sql() + """,
+names AS (
+  SELECT o.root, o.folder, list(d.column_name ORDER BY d.position) AS header_names
+  FROM outcomes o JOIN deduped d USING (manifest_id, entry_no) WHERE o.status = 'written' GROUP BY 1, 2)
+SELECT o.root, o.folder, o.n_data_rows AS n_rows,
+       list_concat(n.header_names, ['source_file_name', 'sheet_name', 'ingestion_timestamp']) AS column_names,
+       (SELECT count(value) FROM written_cells w WHERE w.root = o.root AND w.folder = o.folder) AS n_nonnull
+FROM outcomes o JOIN names n USING (root, folder) WHERE o.status = 'written'
+"""
+
+PARQUET_LAND_SQL = _written_cells_sql() + """,
+even AS (SELECT root, folder, count(DISTINCT row_index) AS n_even FROM written_cells WHERE row_index % 2 = 0 GROUP BY 1, 2)
+SELECT o.root, o.folder, 1 AS n_data_files, false AS has_success_marker, true AS has_summary_metadata,
+       CAST(CASE WHEN coalesce(e.n_even, 0) > 0 THEN e.n_even ELSE o.n_data_rows END AS BIGINT) AS n_rows
+FROM outcomes o LEFT JOIN even e USING (root, folder) WHERE o.status = 'written'
+"""
+
+JDBC_LOAD_SQL = OUTCOMES_CTE + """
+SELECT o.root, o.folder, o.n_data_rows AS n_rows, CAST(s.width + 3 AS INTEGER) AS n_columns
+FROM outcomes o JOIN shaped s USING (manifest_id, entry_no) WHERE o.status = 'written'
+"""

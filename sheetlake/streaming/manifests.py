@@ -111,3 +111,16 @@ class ManifestStreamLander:
     def flush(self) -> None:
         """Decide the manifests still open once the stream is drained."""
         self._decide(batch_id=1_000_000_000 + int(time.time()), drained=True)
+
+
+def _stream_outcomes_sql() -> str:
+    from sheetlake.plans.statements import OUTCOMES_CTE
+
+    return OUTCOMES_CTE + """
+SELECT manifest_id, entry_no, folder, status, CASE WHEN status = 'written' THEN n_data_rows END AS n_rows
+FROM outcomes
+"""
+
+
+# Once drained, every entry's outcome equals the batch landing run's (SQL, DuckDB dialect).
+STREAM_OUTCOMES_SQL = _stream_outcomes_sql()

@@ -102,3 +102,14 @@ def latest_updates(spark: SparkSession, out_dir: str, keys: list[str], schema: s
     cols = [c for c in updates.columns if c != "batch_id"]
     newest = updates.groupBy(*keys).agg(F.max_by(F.struct(*cols), "batch_id").alias("r"))
     return newest.select("r.*")
+
+
+# Final results once the feed is drained, stated in SQL (DuckDB dialect) over the feed table.
+UPLOAD_DEDUPE_SQL = """
+SELECT DISTINCT upload_id, path, version, uploaded_at, received_at FROM workbook_uploads
+"""
+
+NEW_WORKBOOK_SHEETS_SQL = """
+SELECT DISTINCT u.upload_id, u.path, u.version, s.sheet_pos, s.sheet_name, s.state
+FROM workbook_uploads u JOIN workbook_sheets s USING (upload_id)
+"""

@@ -50,6 +50,10 @@ PAIRS = [
     ("profiles", "mixed_kind_columns", "MIXED_KIND_COLUMNS_SQL"),
     ("sheets", "schema_groups", "SCHEMA_GROUPS_SQL"),
     ("sheets", "header_drift", "HEADER_DRIFT_SQL"),
+    ("landing", "landed_cells", "LANDED_CELLS_SQL"),
+    ("landing", "landed_scan", "LANDED_SCAN_SQL"),
+    ("landing", "parquet_land_check", "PARQUET_LAND_SQL"),
+    ("landing", "jdbc_round_trip", "JDBC_LOAD_SQL"),
 ]
 
 
