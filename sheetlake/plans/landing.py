@@ -300,7 +300,7 @@ def read_landed(spark: SparkSession, folders: dict) -> DataFrame:
     where = spark.createDataFrame(
         [(_norm_path(p), k[0], k[1]) for k, p in folders.items()], "__dir string, __root string, __folder string"
     )
-    parent = F.regexp_replace(F.expr("url_decode(_metadata.file_path)"), "/[^/]*$", "")
+    parent = F.regexp_replace(F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))"), "/[^/]*$", "")
     return df.withColumn("__dir", _norm_path_col(parent)).join(F.broadcast(where), "__dir").drop("__dir")
 
 
