@@ -54,6 +54,9 @@ PAIRS = [
     ("landing", "landed_scan", "LANDED_SCAN_SQL"),
     ("landing", "parquet_land_check", "PARQUET_LAND_SQL"),
     ("landing", "jdbc_round_trip", "JDBC_LOAD_SQL"),
+    ("history", "asset_changes", "ASSET_CHANGES_SQL"),
+    ("history", "asset_history", "ASSET_HISTORY_SQL"),
+    ("history", "upsert_current_assets", "UPSERT_CURRENT_ASSETS_SQL"),
 ]
 
 
