@@ -50,3 +50,23 @@ def workbook_copy_groups(spark: SparkSession, root: str) -> DataFrame:
     comps = connected_components(edges).withColumnRenamed("vertex", "upload_id").withColumnRenamed("component", "group_id")
     sizes = comps.groupBy("group_id").agg(F.count(F.lit(1)).alias("n_members"))
     return comps.join(sizes, "group_id").where(F.col("n_members") >= 2).select("upload_id", "group_id", "n_members")
+
+
+# The same groups stated in SQL (DuckDB dialect): sheets compared as whole sorted row lists,
+# links between uploads, and components by a recursive walk over the links.
+WORKBOOK_COPY_GROUPS_SQL = """
+WITH RECURSIVE
+cur AS (SELECT arg_max(upload_id, version) AS upload_id FROM workbook_uploads GROUP BY path),
+sh AS (
+  SELECT r.upload_id, r.sheet_name, list_sort(list(to_json([CAST(r.row_index AS VARCHAR), to_json(r.cells), to_json(r.kinds)]))) AS content
+  FROM sheet_rows r JOIN cur USING (upload_id) GROUP BY 1, 2),
+links AS (
+  SELECT DISTINCT a.upload_id AS a, b.upload_id AS b
+  FROM sh a JOIN sh b ON a.sheet_name = b.sheet_name AND a.content = b.content AND a.upload_id <> b.upload_id),
+walk(start, node) AS (
+  SELECT a, a FROM links
+  UNION
+  SELECT w.start, l.b FROM walk w JOIN links l ON l.a = w.node)
+SELECT start AS upload_id, min(node) AS group_id, count(DISTINCT node) AS n_members
+FROM walk GROUP BY start
+"""

@@ -57,9 +57,17 @@ PAIRS = [
     ("history", "asset_changes", "ASSET_CHANGES_SQL"),
     ("history", "asset_history", "ASSET_HISTORY_SQL"),
     ("history", "upsert_current_assets", "UPSERT_CURRENT_ASSETS_SQL"),
+    ("copies", "workbook_copy_groups", "WORKBOOK_COPY_GROUPS_SQL"),
 ]
 
 
+def test_copy_groups_match_sql_at_larger_scale(spark):
+    from sheetlake.plans import copies
+
+    root = tables_dir("sf0.1")
+    assert_same(copies.workbook_copy_groups(spark, root), root, copies.WORKBOOK_COPY_GROUPS_SQL)
+
+
 def test_nonempty_sheets_matches_sql(spark):
     from sheetlake.plans import headers, landing
 
