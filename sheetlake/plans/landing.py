@@ -176,14 +176,17 @@ def run_landing(
     landed: DataFrame | None = None,
     landing_base: str | None = None,
     force: bool = False,
-    parallelism: int = 8,
+    parallelism: int | None = None,
 ) -> LandingRun:
     """Run every manifest of the tables at ``root``: decide outcomes, stage and land tables.
 
     ``landed`` is the listing of the landing roots before the run (``landed_objects`` when
     None).  ``landing_base`` mirrors every root below a folder instead of writing to the
-    roots themselves.
+    roots themselves.  ``parallelism`` is how many table writes run at once (by default the
+    cluster's default parallelism, between 4 and 64): each is one small Spark job.
     """
+    if parallelism is None:
+        parallelism = max(4, min(64, spark.sparkContext.defaultParallelism))
     t = root if isinstance(root, Tables) else Tables(spark, root)
     if landed is None and not force:
         landed = t.landed_objects
@@ -378,7 +381,7 @@ def parquet_land_check(spark: SparkSession, root: str) -> DataFrame:
             return _land_one(spark, run.staging, job, rows=even)
         return None
 
-    with ThreadPoolExecutor(max_workers=8) as pool:
+    with ThreadPoolExecutor(max_workers=max(4, min(64, spark.sparkContext.defaultParallelism))) as pool:
         errors = list(pool.map(rewrite, jobs))
     for job, err in zip(jobs, errors):
         if err is not None:
