@@ -443,11 +443,20 @@ def ingest_sheet(
     )
 
 
-def ingest_first_entry(spark: SparkSession, root: str) -> DataFrame:
-    """Land the first entry in run order on its own (the single-entry job on real inputs)."""
-    first = (
-        Tables(spark, root).manifest_entries.orderBy(*RUN_ORDER).select("manifest_id", "entry_no").first()
-    )
+def first_pending_entry(spark: SparkSession, root: str):
+    """Key (manifest_id, entry_no) of the first entry in run order that a full run writes, or None.
+
+    Such an entry has valid keys, a readable sheet with data and a folder absent from
+    ``landed_objects``, so landing it on its own writes it too.  Only one key row reaches the
+    driver.
+    """
+    out = planned_outcomes(spark, root).where(F.col("status") == "written")
+    return out.orderBy("run_pos").select(*ENTRY_KEY).first()
+
+
+def ingest_first_pending(spark: SparkSession, root: str) -> DataFrame:
+    """Land the first pending entry on its own (the single-entry job on real inputs)."""
+    first = first_pending_entry(spark, root)
     if first is None:
         return spark.createDataFrame([], "row_index int, position int, column_name string, value string, source_file_name string, sheet_name string")
     return ingest_sheet(spark, root, first["manifest_id"], first["entry_no"])
