@@ -12,7 +12,8 @@ uploaded by ``submitted_at`` and must hold a sheet named exactly ``sheet_name``.
 An entry with a non-null value beyond w, or without header or data rows, lands nothing.
 
 The plan: entries are small next to ``sheet_rows``.  The header search is an aggregate
-(partial ``min`` per entry before the shuffle), the data rows a join filtered by row number,
+(partial ``min`` of row numbers per entry before the shuffle, then the header rows fetched
+by row number), the data rows a join filtered by row number,
 and per-entry checks are aggregates joined back as one row per entry, so a hot sheet never
 lands in one task except where a single output file is required.
 """
@@ -63,9 +64,15 @@ def _entry_rows(t: Tables, entries: DataFrame) -> DataFrame:
 def entry_headers(t: Tables, entries: DataFrame) -> DataFrame:
     """Entries that have a header row, with ``header_row``, rendered ``header_cells``, ``width``
     and final ``names`` (one per position 1..width)."""
+    # The header's row number is a hash aggregate over ints (partial before the shuffle); only
+    # the header rows themselves are then fetched by an equi-join and reduced per entry.
     rows = _entry_rows(t, entries).where(F.col("row_index") >= F.col("header_row_index"))
-    first = rows.groupBy(*ENTRY_KEY).agg(F.min(F.struct("row_index", "cells", "kinds")).alias("h"))
-    e = entries.join(first, ENTRY_KEY)
+    first = rows.groupBy(*ENTRY_KEY, "upload_id", "sheet_name").agg(F.min("row_index").alias("row_index"))
+    head = t.sheet_rows.select("upload_id", "sheet_name", "row_index", "cells", "kinds")
+    found = first.join(head, ["upload_id", "sheet_name", "row_index"]).groupBy(*ENTRY_KEY).agg(
+        F.min(F.struct("row_index", "cells", "kinds")).alias("h")
+    )
+    e = entries.join(found, ENTRY_KEY)
     rendered = render_cells(F.col("h.cells"), F.col("h.kinds"), F.col("date_system"))
     width = F.greatest(F.size("h.cells"), F.coalesce(F.col("declared_columns"), F.lit(0)))
     e = e.select(
