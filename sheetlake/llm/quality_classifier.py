@@ -124,7 +124,7 @@ def train(labelled: DataFrame, options: Training = Training()) -> np.ndarray:
     fitted = sample.groupBy("shard").applyInPandas(fit, "bucket long, weight double, shard long")
     weights = np.zeros((1 << options.bucket_bits) + 1)
     shards = set()
-    for bucket, weight, shard in fitted.orderBy("bucket", "shard").toPandas().itertuples(index=False):
+    for bucket, weight, shard in fitted.toPandas().sort_values(["bucket", "shard"]).itertuples(index=False):
         weights[bucket] += weight
         shards.add(shard)
     return weights / max(1, len(shards))

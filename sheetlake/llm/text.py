@@ -21,7 +21,7 @@ from sheetlake.sources.tables import read_table
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 #: Bytes of text that the Python side of an operator works on at once; one text may be longer.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 19
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
 
