@@ -109,6 +109,12 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * powers(_INVERSE, len(sums))[starts])
 
 
+def string_hashes(sums: np.ndarray, size: int) -> np.ndarray:
+    """An unmixed hash of every stretch of ``size`` values; put it through ``mix`` for ``span_hashes``."""
+    n = len(sums) - size
+    return (sums[size:] - sums[:n]) * powers(_INVERSE, len(sums))[:n]
+
+
 def byte_sums(data: np.ndarray) -> np.ndarray:
     """``running_sum`` over bytes."""
     return running_sum(_byte_codes()[data])
@@ -131,3 +137,12 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 def word_count(text: Column) -> Column:
     """Number of words, as a long; 0 for a missing text."""
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+
+
+def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of every ``width`` neighbouring values."""
+    reach, out = 1, values
+    while 2 * reach <= width:
+        out = np.minimum(out[:-reach], out[reach:])
+        reach *= 2
+    return np.minimum(out[: len(out) - (width - reach)], out[width - reach :]) if reach < width else out
