@@ -5,11 +5,12 @@ sampled by content: of each stretch of ``threshold`` bytes, the place of the sma
 shorter strings.  Equal stretches have equal samples, and every stretch has one.
 
 1. A sketch tells which sampled strings occur once only; no repeated stretch holds one of those.
-2. The other positions are ranked by the text up to the next sample.  Position and rank pairs are then
-   joined at offsets of 1, 2, 4, ... samples and ranked again, until a string is unique or reaches the
-   threshold.  Strings that reach it and aren't unique are removed.
-3. What can still be missing are a few bytes at the edges of removed stretches.  Every stretch there
-   that might be repeated is looked up in the whole corpus by its hash.
+2. The other positions are ranked by the text up to a later sample.  Position and rank pairs are then
+   joined at doubling offsets and ranked again, until a string is unique or reaches the threshold.
+   Strings that reach it and aren't unique are removed.
+3. What can still be missing are a few bytes at the edges of removed stretches, and text that only
+   repeats a short string over and over, which gives too many samples to rank.  Every stretch there that
+   might be repeated is looked up by its hash, first near by, then in the whole corpus.
 """
 
 from __future__ import annotations
@@ -27,7 +28,9 @@ from sheetlake.llm.text import byte_sums, documents, mix, sliding_min, span_hash
 
 THRESHOLD = 200
 #: Share of the threshold that a sampled string takes; longer ones give more samples and shorter edges.
-SAMPLE_SHARE = 0.7
+SAMPLE_SHARE = 0.6
+#: Samples that the first ranked strings reach ahead; most then have the threshold's length at once.
+FIRST_OFFSET = 2
 
 
 class Stretches:
@@ -62,43 +65,49 @@ class Stretches:
 
 
 def _sampled_strings(texts: DataFrame, sketch, threshold: int) -> DataFrame:
-    """``doc_id, no, start, end, rank``: the text from one sample to the end of the next one's string."""
+    """``doc_id, no, start, end, rank``: the text from each sample to the end of a later one's string."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches):
             all_ = Stretches(batch.column("text"), threshold)
-            at = all_.samples
-            good = sketch.value.maybe(all_.sample_keys)
-            first = np.flatnonzero(good[:-1] & good[1:] & (all_.text[at[:-1]] == all_.text[at[1:]]))
-            start, end, text = at[first], at[first + 1] + all_.size, all_.text[at[first]]
+            at, keys = all_.samples, all_.sample_keys
+            good = sketch.value.maybe(keys)
+            good[1:] &= keys[1:] != keys[:-1]
+            ahead = np.arange(max(0, len(at) - FIRST_OFFSET))
+            run_ = np.concatenate([[0], np.cumsum(good)])
+            first = ahead[(run_[ahead + FIRST_OFFSET + 1] - run_[ahead] == FIRST_OFFSET + 1) & (all_.text[at[ahead]] == all_.text[at[ahead + FIRST_OFFSET]])]
+            start, end, text = at[first], at[first + FIRST_OFFSET] + all_.size, all_.text[at[first]]
             zero = all_.offsets[text]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(text)), pa.array(first), pa.array(start - zero), pa.array(end - zero), pa.array(span_hashes(all_.sums, start, end).view(np.int64))],
+                [batch.column("doc_id").take(pa.array(text)), pa.array(first, pa.int32()), pa.array(start - zero, pa.int32()), pa.array(end - zero, pa.int32()), pa.array(span_hashes(all_.sums, start, end).view(np.int64))],
                 ["doc_id", "no", "start", "end", "rank"],
             )
 
     # Numbers run through a chunk of texts; only their differences within a text matter.
-    return texts.mapInArrow(run, "doc_id long, no long, start long, end long, rank long")
+    return texts.mapInArrow(run, "doc_id long, no int, start int, end int, rank long")
 
 
 def _double(strings: DataFrame, threshold: int) -> DataFrame:
     """``doc_id, start, end`` of strings of at least ``threshold`` bytes that occur more than once."""
-    found, offset = [], 1
+    long_enough = F.col("end") - F.col("start") >= threshold
+    done, offset = None, FIRST_OFFSET
     while True:
         shared = strings.groupBy(F.col("rank").alias("same")).count().where("count > 1").select("same")
         strings = stage(strings.join(shared, F.col("rank") == F.col("same"), "left_semi"), "ranks")
-        long_enough = F.col("end") - F.col("start") >= threshold
-        found.append(strings.where(long_enough).select("doc_id", "start", "end"))
-        if strings.where(~long_enough).isEmpty():
-            return reduce(DataFrame.union, found)
-        after = strings.select(F.col("doc_id").alias("same_id"), (F.col("no") - offset).alias("before"), F.col("end").alias("next_end"), F.col("rank").alias("next_rank"))
-        pairs = strings.join(after, (F.col("doc_id") == F.col("same_id")) & (F.col("no") == F.col("before")))
+        short = strings.where(~long_enough)
+        ranked = strings if done is None else done.union(strings)
+        done = ranked.where(long_enough)
+        if short.isEmpty():
+            return done.select("doc_id", "start", "end")
+        # A finished string keeps its last rank: equal texts are finished after equally many rounds.
+        after = ranked.select(F.col("doc_id").alias("same_id"), (F.col("no") - offset).alias("before"), F.col("end").alias("next_end"), F.col("rank").alias("next_rank"))
+        pairs = short.join(after, (F.col("doc_id") == F.col("same_id")) & (F.col("no") == F.col("before")))
         strings = pairs.select("doc_id", "no", "start", F.col("next_end").alias("end"), F.xxhash64("rank", "next_rank").alias("rank"))
         offset *= 2
 
 
 def _spans(found: DataFrame) -> DataFrame:
-    return found.groupBy("doc_id").agg(F.collect_list(F.col("start").cast("int")).alias("starts"), F.collect_list(F.col("end").cast("int")).alias("ends"))
+    return found.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
 
 
 def _covered(n: int, row_starts: pa.Scalar, row_ends: pa.Scalar) -> np.ndarray:
@@ -133,12 +142,25 @@ def repeated_spans(texts: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
             covered = [_covered(n, a, b) for n, a, b in zip(np.diff(all_.offsets), batch.column("starts"), batch.column("ends"))]
             bare = np.concatenate([[0], np.cumsum(~np.concatenate(covered))])
             starts = starts[bare[starts + threshold] > bare[starts]]
-            text = all_.text[starts]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(text)), pa.array(starts - all_.offsets[text]), pa.array(all_.hashes(starts).view(np.int64))], ["doc_id", "start", "hash"])
+            hashes = all_.hashes(starts)
+            _, which, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+            near = counts[which] > 1
+            # Neighbouring stretches that repeat near by make one span; the others are looked up one by one.
+            known = starts[near]
+            new = np.ones(len(known), bool)
+            new[1:] = (np.diff(known) > 1) | (np.diff(all_.text[known]) > 0)
+            first = np.flatnonzero(new)
+            last = np.append(first[1:], len(known))[: len(first)] - 1
+            start = np.concatenate([known[first], starts[~near]])
+            end = np.concatenate([known[last], starts[~near]]) + threshold
+            text = all_.text[start]
+            zero = all_.offsets[text]
+            asked = pa.array(np.concatenate([np.zeros(len(first), np.uint64), hashes[~near]]).view(np.int64), mask=np.arange(len(start)) < len(first))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(text)), pa.array(start - zero, pa.int32()), pa.array(end - zero, pa.int32()), asked], ["doc_id", "start", "end", "hash"])
 
     doubtful = texts.mapInArrow(suspects, "doc_id long, text string")
-    open_ = stage(doubtful.join(_spans(inner), "doc_id", "left").mapInArrow(edges, "doc_id long, start long, hash long"), "edges")
-    asked = context.broadcast(sketch_present(open_, singles.bits))
+    open_ = stage(doubtful.join(_spans(inner), "doc_id", "left").mapInArrow(edges, "doc_id long, start int, end int, hash long"), "edges")
+    asked = context.broadcast(sketch_present(open_.where("hash is not null"), singles.bits))
 
     def answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches):
@@ -148,8 +170,8 @@ def repeated_spans(texts: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], ["same", "n"])
 
     repeated = texts.mapInArrow(answers, "same long, n long").groupBy("same").agg(F.sum("n").alias("n")).where("n > 1")
-    outer = open_.join(repeated, F.col("hash") == F.col("same"), "left_semi").select("doc_id", "start", (F.col("start") + threshold).alias("end"))
-    return _spans(inner.union(outer))
+    outer = open_.where("hash is not null").join(repeated, F.col("hash") == F.col("same"), "left_semi").union(open_.where("hash is null"))
+    return _spans(inner.union(outer.select("doc_id", "start", "end")))
 
 
 def remove_repeated_strings(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
