@@ -11,19 +11,23 @@ from sheetlake.llm.text import stage
 def connected_components(links: DataFrame) -> DataFrame:
     """``(id, component_id)`` of every id in ``links`` (a, b); a component's id is its smallest.
 
-    In each round an id takes the smallest label among its neighbours, then the label of that
-    label, so a chain's length halves with every round.  Labels only ever shrink: once their sum
-    stays the same, they are final.
+    In each round an id takes the label of its smallest neighbour, and the links are then drawn
+    between labels.  Links within a group fall together at once, so dense groups cost little, and a
+    chain's length halves with every round.
     """
-    both = stage(links.select("a", "b").union(links.select("b", "a")).where("a <> b").distinct(), "links")
-    labels, before = both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.first("a")).alias("component_id")), None
+    links, labels = stage(links.select("a", "b").where("a <> b").distinct(), "links"), None
     while True:
-        labels = stage(labels, "labels")
-        total = labels.agg(F.sum(F.col("component_id").cast("decimal(38,0)"))).first()[0]
-        if total == before:
+        both = links.select(F.col("a").alias("id"), "b").union(links.select("b", "a"))
+        nearest = both.groupBy("id").agg(F.min("b").alias("other")).select("id", F.least("id", "other").alias("near"))
+        further = nearest.select(F.col("id").alias("near"), F.col("near").alias("label"))
+        step = stage(nearest.join(further, "near").select("id", "label"), "labels")
+        if labels is None:
+            labels = step.withColumnRenamed("label", "component_id")
+        else:
+            moved = step.select(F.col("id").alias("component_id"), "label")
+            labels = labels.join(moved, "component_id", "left").select("id", F.coalesce("label", "component_id").alias("component_id"))
+        for end in ("a", "b"):
+            links = links.join(step.withColumnRenamed("id", end), end).drop(end).withColumnRenamed("label", end)
+        links = stage(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a <> b").distinct(), "links")
+        if links.isEmpty():
             return labels
-        before = total
-        offers = both.join(labels.withColumnRenamed("id", "b"), "b").select(F.col("a").alias("id"), "component_id")
-        taken = labels.union(offers).groupBy("id").agg(F.min("component_id").alias("label"))
-        parents = labels.select(F.col("id").alias("label"), F.col("component_id").alias("parent"))
-        labels = taken.join(parents, "label", "left").select("id", F.least("label", "parent").alias("component_id"))
