@@ -170,6 +170,13 @@ def _land_one(spark: SparkSession, staging: str, job: dict, rows=None) -> str |
         return f"{type(exc).__name__}: {str(exc).splitlines()[0][:300]}"
 
 
+def _landed_now(spark: SparkSession, t: Tables, landing_base: str | None) -> DataFrame:
+    """The stored inventory of the landing roots together with a fresh listing of them."""
+    paths = t.manifest_entries.where("output_path is not null").select(F.regexp_replace("output_path", "/+$", "").alias("root")).distinct()
+    listing = list_landing_roots(spark, {r.root: physical_root(r.root, landing_base) for r in paths.collect()})
+    return t.landed_objects.select(*listing.columns).unionByName(listing)
+
+
 def run_landing(
     spark: SparkSession,
     root: str | Tables,
@@ -180,8 +187,9 @@ def run_landing(
 ) -> LandingRun:
     """Run every manifest of the tables at ``root``: decide outcomes, stage and land tables.
 
-    ``landed`` is the listing of the landing roots before the run (``landed_objects`` when
-    None).  ``landing_base`` mirrors every root below a folder instead of writing to the
+    ``landed`` is the listing of the landing roots before the run.  When None, it is the stored
+    inventory (``landed_objects``) and what the roots really hold now, so a plain second run skips
+    whatever the first one wrote.  ``landing_base`` mirrors every root below a folder instead of writing to the
     roots themselves.  ``parallelism`` is how many table writes run at once (by default the
     cluster's default parallelism, between 4 and 64): each is one small Spark job.
     """
@@ -189,7 +197,7 @@ def run_landing(
         parallelism = max(4, min(64, spark.sparkContext.defaultParallelism))
     t = root if isinstance(root, Tables) else Tables(spark, root)
     if landed is None and not force:
-        landed = t.landed_objects
+        landed = _landed_now(spark, t, landing_base)
     outcomes, headers, data = entry_outcomes(t, landed, force=force)
     work = scratch_dir(spark, "landing-run")
     outcomes = outcomes.withColumn(
@@ -403,14 +411,10 @@ def parquet_land_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rerun_manifests(spark: SparkSession, root: str) -> DataFrame:
-    """Run the landing twice; the second run lists what the first wrote and must write nothing new."""
+    """Run the landing twice; the second run finds what the first wrote and must write nothing new."""
     base = _fresh_base(spark)
-    first = run_landing(spark, root, landing_base=base)
-    roots = {r for (r, _f) in first.targets}
-    listing = list_landing_roots(spark, {r: physical_root(r, base) for r in roots})
-    t = Tables(spark, root)
-    state = t.landed_objects.select("output_path", "object_key", "size_bytes", "modified_at").unionByName(listing)
-    second = run_landing(spark, t, landed=state, landing_base=base)
+    run_landing(spark, root, landing_base=base)
+    second = run_landing(spark, root, landing_base=base)
     return second.report.select("manifest_id", "entry_no", "folder", "status", "n_rows")
 
 

@@ -52,14 +52,10 @@ def test_written_folders_layout(spark, first_run):
 
 def test_rerun_writes_nothing(spark, first_run):
     base, run, report = first_run
-    from sheetlake.sources.listing import list_landing_roots
-    from sheetlake.sources.tables import Tables
-
-    t = Tables(spark, tables_dir("sf0.001"))
-    roots = {r for (r, _f) in run.targets}
-    listing = list_landing_roots(spark, {r: landing.physical_root(r, base) for r in roots})
-    state = t.landed_objects.select("output_path", "object_key", "size_bytes", "modified_at").unionByName(listing)
-    second = {(r["manifest_id"], r["entry_no"]): r["status"] for r in landing.run_landing(spark, t, landed=state, landing_base=base).report.collect()}
+    times = {t: os.stat(_local(t)).st_mtime_ns for t in run.targets.values()}
+    again = landing.run_landing(spark, tables_dir("sf0.001"), landing_base=base)
+    second = {(r["manifest_id"], r["entry_no"]): r["status"] for r in again.report.collect()}
+    assert times == {t: os.stat(_local(t)).st_mtime_ns for t in run.targets.values()}
     for r in report:
         want = "skipped" if r["status"] in ("written", "skipped") else r["status"]
         assert second[(r["manifest_id"], r["entry_no"])] == want
