@@ -12,20 +12,23 @@ in the index count: a task that is run again writes a file of its own.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from sheetlake.llm.text import documents, text_chunks, whole_text
 from sheetlake.session import scratch_dir
@@ -38,11 +41,20 @@ BATCH_SEQUENCES = 256
 CACHE_WORDS = 500_000
 
 
+#: Words of these characters lower-case and compose the same way everywhere, and hold no white space.
+_PLAIN_WORD = regex.compile("[!-~\u00C0-\u017F]+")
+_PLAIN_NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": "\\s+"}, "content": " "}, {"type": "Lowercase"}]
+
+
 class WordEncoder:
     """Encodes texts word by word, each distinct word once.
 
     For tokenizers that split at white space before anything else and drop it; the tokens of a text
     are then its words' tokens in order.
+
+    If the tokenizer only lower-cases and then cuts words by one pattern, plain words are cut here by
+    that same pattern and the tokenizer's model is asked once for each distinct piece, which takes a
+    quarter of the time.  All other words and tokenizers go through the whole tokenizer.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -50,16 +62,54 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[bytes, bytes] = {}
+        self.known_pieces: dict[str, bytes] = {}
+        self.model, self.piece_pattern = self.tokenizer.model, self._piece_pattern(json.loads(tokenizer_json))
+        to_symbols = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        letters = map(chr, [*range(0xC0, 0x180), 0x307])
+        self.symbols = {ord(c): to_symbols.pre_tokenize_str(c)[0][0] for c in letters}
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+
+    @staticmethod
+    def _piece_pattern(spec: dict) -> regex.Pattern | None:
+        """The pattern that cuts words, if nothing but it and lower-casing comes before the model."""
+        steps = (spec.get("pre_tokenizer") or {}).get("pretokenizers", [])
+        if (spec.get("normalizer") or {}).get("normalizers") != _PLAIN_NORMALIZERS or [s["type"] for s in steps] != ["Split", "ByteLevel"]:
+            return None
+        split, symbols = steps
+        cuts_only = split["behavior"] == "Removed" and split["invert"] and "Regex" in split["pattern"]
+        if not cuts_only or symbols["add_prefix_space"] or symbols["use_regex"] or spec.get("post_processor"):
+            return None
+        return regex.compile(split["pattern"]["Regex"])
+
+    def _encode_piece(self, piece: str) -> bytes:
+        symbols = piece if piece.isascii() else piece.translate(self.symbols)
+        ids = array(self.type.char, [t.id for t in self.model.tokenize(symbols)]).tobytes()
+        self.known_pieces[piece] = ids
+        return ids
+
+    def _learn(self, words: list[bytes]) -> None:
+        other, line = [], b" ".join(words).decode()
+        if self.piece_pattern is None or any(t in line for t in self.added):
+            other = words
+        else:
+            for word in words:
+                text = word.decode()
+                if _PLAIN_WORD.fullmatch(text):
+                    pieces = self.piece_pattern.findall(text.lower())
+                    self.known[word] = b"".join([self.known_pieces.get(p) or self._encode_piece(p) for p in pieces])
+                else:
+                    other.append(word)
+        for k in range(0, len(other), 10_000):
+            some = other[k : k + 10_000]
+            for word, code in zip(some, self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)):
+                self.known[word] = np.array(code.ids, self.type).tobytes()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         words = [t.encode("utf-8", "replace").split() for t in texts]
-        if len(self.known) > CACHE_WORDS:
-            self.known.clear()
-        new = list(set().union(*words) - self.known.keys())
-        for k in range(0, len(new), 10_000):
-            some = new[k : k + 10_000]
-            for word, code in zip(some, self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)):
-                self.known[word] = np.array(code.ids, self.type).tobytes()
+        for cache in (self.known, self.known_pieces):
+            if len(cache) > CACHE_WORDS:
+                cache.clear()
+        self._learn(list(set().union(*words) - self.known.keys()))
         return [np.frombuffer(b"".join(map(self.known.__getitem__, w)), self.type) for w in words]
 
 

@@ -183,3 +183,14 @@ def test_classifier_on_held_out_texts(spark):
 ])
 def test_empty_table(docs, operator):
     assert operator(docs.where("doc_id < 0")).count() == 0
+
+
+def test_word_encoder_equals_the_whole_tokenizer():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        spec = f.read()
+    # Odd words made up for this test: contractions, special tokens, control and combining characters.
+    texts = ["Don't I'LL x'Sy it's' _a_1_23 12,5", "a<|endoftext|>b c", "ÀÉ İstanbul ŉ ſ ß ẞ áb ×÷Å", "a \x00\x01x\x7f y\x1cz", "Σας ΣΑΣ 漢字  x", ""]
+    encoder, whole = token_files.WordEncoder(spec), Tokenizer.from_str(spec)
+    for _ in range(2):
+        for text in texts:
+            assert encoder.encode([text])[0].tolist() == whole.encode(text, add_special_tokens=False).ids
