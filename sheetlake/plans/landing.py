@@ -5,7 +5,7 @@ Outcome of an entry, in run order (manifests by ``(submitted_at, manifest_id)``,
 
 * ``invalid``   its manifest lacks a key somewhere;
 * ``skipped``   its ``(root, folder)`` is already landed, or an earlier entry of this run
-  was written there;
+  was written there (if that write fails, the next entry that can be written is);
 * ``failed``    no upload of ``input_path`` by ``submitted_at``, no sheet of that name in the
   version read, or a data row with a value beyond the width;
 * ``too_short`` no header row or no data row;
@@ -64,14 +64,42 @@ def physical_root(root: str, landing_base: str | None) -> str:
     return landing_base.rstrip("/") + "/" + re.sub(r"[:]", "_", root.replace("://", "/", 1)).strip("/")
 
 
-def entry_outcomes(t: Tables, landed: DataFrame | None, force: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(outcomes, headers, data_rows).  ``landed`` is a listing of objects; ``force`` ignores it
-    and lets later entries of a folder replace earlier ones."""
+def _settled(e: DataFrame, force: bool) -> DataFrame:
+    """Add ``status``, ``is_final``, ``n_rows`` and ``error`` to entries that know their own outcome.
+
+    ``own_status`` is what an entry would come to if nothing else were written to its folder.  Run
+    order is compared only within a landing folder, so no step ever sees all entries.
+    """
+    target = Window.partitionBy("root", "folder")
+    is_written = F.col("own_status") == "written"
+    if force:
+        status = F.col("own_status")
+        last_written = F.max(F.when(is_written, F.col("run_pos"))).over(target)
+        is_final = F.when(is_written, F.col("run_pos") == last_written)
+    else:
+        first_written = F.min(F.when(is_written, F.col("run_pos"))).over(target)
+        taken = F.col("was_landed") | F.coalesce(F.col("run_pos") > first_written, F.lit(False))
+        status = F.when((F.col("own_status") != "invalid") & taken, "skipped").otherwise(F.col("own_status"))
+        is_final = F.when(status == "written", F.lit(True))
+    return e.select("*", status.alias("status"), is_final.alias("is_final")).select(
+        "*",
+        F.when(F.col("status") == "written", F.col("n_data_rows")).cast("long").alias("n_rows"),
+        F.when(F.col("status").isin("failed", "invalid"), F.col("own_error")).alias("error"),
+    )
+
+
+def entry_outcomes(t: Tables, landed: DataFrame | None, force: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(outcomes, headers).  ``landed`` is a listing of objects; ``force`` ignores it and lets later
+    entries of a folder replace earlier ones.  Sheets of entries that have landed are not read."""
     entries = resolved_entries(t)
-    readable = entries.where(F.col("manifest_valid") & F.col("has_sheet"))
+    if landed is None or force:
+        entries = entries.withColumn("was_landed", F.lit(False))
+    else:
+        done = landed_folders(landed).where("landed").select(F.col("output_path").alias("root"), "folder", F.lit(True).alias("is_there"))
+        entries = entries.join(done, ["root", "folder"], "left").withColumn("was_landed", F.coalesce("is_there", F.lit(False))).drop("is_there")
+    readable = entries.where(F.col("manifest_valid") & F.col("has_sheet") & ~F.col("was_landed"))
     headers = entry_headers(t, readable)
-    data = entry_data_rows(t, headers)
-    checks = entry_checks(data)
+    checks = entry_checks(entry_data_rows(t, headers))
 
     e = (
         entries.join(headers.select(*ENTRY_KEY, "header_row", "width"), ENTRY_KEY, "left")
@@ -93,41 +121,11 @@ def entry_outcomes(t: Tables, landed: DataFrame | None, force: bool = False) ->
         .when(F.col("n_data_rows").isNull(), F.lit("no data row"))
         .when(F.col("ragged"), F.lit("a data row holds a value beyond the header width"))
     )
-    e = e.withColumn("own_status", own).withColumn("own_error", error)
-    # Run order is compared only within a landing folder, so no step ever sees all entries.
-    e = e.withColumn("run_pos", F.struct(*RUN_ORDER))
-    target = Window.partitionBy("root", "folder")
-    is_written = F.col("own_status") == "written"
-    if force:
-        status = F.col("own_status")
-        last_written = F.max(F.when(is_written, F.col("run_pos"))).over(target)
-        is_final = F.when(is_written, F.col("run_pos") == last_written)
-    else:
-        first_written = F.min(F.when(is_written, F.col("run_pos"))).over(target)
-        if landed is not None:
-            done = landed_folders(landed).where("landed").select(
-                F.col("output_path").alias("root"), "folder", F.lit(True).alias("was_landed")
-            )
-            e = e.join(done, ["root", "folder"], "left")
-        else:
-            e = e.withColumn("was_landed", F.lit(None).cast("boolean"))
-        skipped = (F.col("own_status") != "invalid") & (
-            F.coalesce(F.col("was_landed"), F.lit(False)) | F.coalesce(F.col("run_pos") > first_written, F.lit(False))
-        )
-        status = F.when(skipped, "skipped").otherwise(F.col("own_status"))
-        is_final = F.when(status == "written", F.lit(True))
-    out = e.select(
-        "*",
-        status.alias("status"),
-        is_final.alias("is_final"),
-    )
-    out = out.select(
-        *ENTRY_KEY, "root", "folder", "sheet_name", "input_path", "upload_id", "version", "date_system", "run_pos",
-        "header_row", "data_start_row_index", "width", "status", "is_final",
-        F.when(F.col("status") == "written", F.col("n_data_rows")).cast("long").alias("n_rows"),
-        F.when(F.col("status").isin("failed", "invalid"), F.col("own_error")).alias("error"),
+    e = e.select(
+        *ENTRY_KEY, "root", "folder", "sheet_name", "input_path", "upload_id", "version", "date_system", F.struct(*RUN_ORDER).alias("run_pos"),
+        "header_row", "data_start_row_index", "width", "n_data_rows", "was_landed", own.alias("own_status"), error.alias("own_error"),
     )
-    return out, headers, data
+    return _settled(e, force), headers
 
 
 @dataclass
@@ -154,7 +152,7 @@ def _stage(spark: SparkSession, t: Tables, written: DataFrame, staging: str) ->
         F.sequence(F.lit(1), F.col("width")),
         lambda i: render_cell(F.get(F.col("cells"), i - 1), F.get(F.col("kinds"), i - 1), F.col("date_system")),
     )
-    rows.select("land_id", "row_index", values.alias("values")).write.mode("overwrite").partitionBy("land_id").parquet(staging)
+    rows.select("land_id", "row_index", values.alias("values")).write.mode("append").partitionBy("land_id").parquet(staging)
 
 
 def _land_one(spark: SparkSession, staging: str, job: dict, rows=None) -> str | None:
@@ -198,51 +196,48 @@ def run_landing(
     t = root if isinstance(root, Tables) else Tables(spark, root)
     if landed is None and not force:
         landed = _landed_now(spark, t, landing_base)
-    outcomes, headers, data = entry_outcomes(t, landed, force=force)
+    outcomes, headers = entry_outcomes(t, landed, force=force)
     work = scratch_dir(spark, "landing-run")
     outcomes = outcomes.withColumn(
-        "land_id", F.when(F.col("status") == "written", F.concat_ws("_", "manifest_id", "entry_no"))
+        "land_id", F.when((F.col("own_status") == "written") & ~F.col("was_landed"), F.concat_ws("_", "manifest_id", "entry_no"))
     ).join(headers.select(*ENTRY_KEY, "names"), ENTRY_KEY, "left")
     outcomes.write.parquet(f"{work}/outcomes")
     outcomes = spark.read.parquet(f"{work}/outcomes")
-    written = outcomes.where(F.col("status") == "written")
     staging = f"{work}/staging"
-    jobs = (
-        written.select("land_id", "root", "folder", "input_path", "sheet_name", "names", "run_pos")
-        .orderBy("run_pos")
-        .collect()
-    )
-    failures: dict[str, str] = {}
     targets: dict[tuple, str] = {}
-    if jobs:
-        _stage(spark, t, written, staging)
-        chains: dict[str, list[dict]] = {}
-        for r in jobs:
-            target = physical_root(r["root"], landing_base) + "/" + r["folder"]
-            targets[(r["root"], r["folder"])] = target
-            chains.setdefault(target, []).append(
-                {"land_id": r["land_id"], "target": target, "names": list(r["names"]),
-                 "input_path": r["input_path"], "sheet_name": r["sheet_name"]}
-            )
-
-        def land_chain(chain):
-            return [(job["land_id"], _land_one(spark, staging, job)) for job in chain]
 
+    def land(written: DataFrame) -> dict[str, str]:
+        """Stage and write the tables of these entries; returns the errors by ``land_id``."""
+        chains: dict[str, list[dict]] = {}
+        for row in written.select("land_id", "root", "folder", "input_path", "sheet_name", "names", "run_pos").orderBy("run_pos").collect():
+            target = physical_root(row["root"], landing_base) + "/" + row["folder"]
+            targets[(row["root"], row["folder"])] = target
+            chains.setdefault(target, []).append(row.asDict() | {"target": target})
+        if not chains:
+            return {}
+        _stage(spark, t, written, staging)
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            for results in pool.map(land_chain, chains.values()):
-                for land_id, err in results:
-                    if err is not None:
-                        failures[land_id] = err
-    report = outcomes
-    if failures:
-        failed = spark.createDataFrame([(k, v) for k, v in failures.items()], "land_id string, write_error string")
-        report = outcomes.join(failed, "land_id", "left").select(
-            *[c for c in outcomes.columns if c not in ("status", "n_rows", "error")],
-            F.when(F.col("write_error").isNotNull(), "failed").otherwise(F.col("status")).alias("status"),
-            F.when(F.col("write_error").isNull(), F.col("n_rows")).alias("n_rows"),
-            F.coalesce(F.col("write_error"), F.col("error")).alias("error"),
+            results = pool.map(lambda chain: [(job["land_id"], _land_one(spark, staging, job)) for job in chain], chains.values())
+            return {land_id: error for chain in results for land_id, error in chain if error is not None}
+
+    report, failures = outcomes, {}
+    tried = outcomes.where("status = 'written'").select("land_id")
+    failed_now = land(outcomes.where("status = 'written'"))
+    while failed_now:
+        # A failed write leaves its folder to the next entry that can be written there.
+        failures |= failed_now
+        errors = spark.createDataFrame(list(failures.items()), "land_id string, write_error string")
+        report = _settled(
+            outcomes.drop("status", "is_final", "n_rows", "error")
+            .join(errors, "land_id", "left")
+            .withColumn("own_status", F.when(F.col("write_error").isNotNull(), "failed").otherwise(F.col("own_status")))
+            .withColumn("own_error", F.coalesce("write_error", "own_error")),
+            force,
         )
-    return LandingRun(report=report, outcomes=outcomes, staging=staging if jobs else None, targets=targets, landing_base=landing_base)
+        following = report.where("status = 'written'").join(tried, "land_id", "left_anti")
+        tried = tried.union(following.select("land_id"))
+        failed_now = land(following)
+    return LandingRun(report=report, outcomes=outcomes, staging=staging if targets else None, targets=targets, landing_base=landing_base)
 
 
 def _fresh_base(spark: SparkSession) -> str:
@@ -495,8 +490,7 @@ def jdbc_round_trip(spark: SparkSession, root: str, url: str | None = None) -> D
 def planned_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Entry outcomes of a landing run as decided before writing (no files touched)."""
     t = Tables(spark, root)
-    out, _h, _d = entry_outcomes(t, t.landed_objects)
-    return out
+    return entry_outcomes(t, t.landed_objects)[0]
 
 
 def manifest_coverage(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sheetlake.functions.naming import LINEAGE_COLUMNS
 from sheetlake.plans import history, landing
 from sheetlake.session import scratch_dir
+from sheetlake.sources.tables import Tables
 from tests.conftest import tables_dir
 
 
@@ -61,6 +62,26 @@ def test_rerun_writes_nothing(spark, first_run):
         assert second[(r["manifest_id"], r["entry_no"])] == want
 
 
+def test_next_entry_takes_over_after_a_failed_write(spark, monkeypatch):
+    tables = Tables(spark, tables_dir("sf0.001"))
+    first = landing.planned_outcomes(spark, tables_dir("sf0.001")).where("status = 'written'").orderBy("run_pos").first()
+    entries = tables.manifest_entries
+    again = entries.where((F.col("manifest_id") == first.manifest_id) & (F.col("entry_no") == first.entry_no))
+    # The same entry twice more, in later manifests made up for this test.
+    for n in (1, 2):
+        later = again.withColumn("manifest_id", F.lit(10**9 + n).cast("long")).withColumn("submitted_at", F.expr(f"timestamp '2027-01-0{n} 00:00:00'"))
+        entries = entries.unionByName(later)
+    tables.manifest_entries = entries
+    broken, write = f"{first.manifest_id}_{first.entry_no}", landing._land_one
+    monkeypatch.setattr(landing, "_land_one", lambda s, staging, job, rows=None: "no space left" if job["land_id"] == broken else write(s, staging, job, rows))
+    run = landing.run_landing(spark, tables, landed=tables.landed_objects, landing_base=scratch_dir(spark, "test-landing"))
+    got = {r.manifest_id: r for r in run.report.where((F.col("root") == first.root) & (F.col("folder") == first.folder)).orderBy(F.desc("run_pos")).collect()}
+    assert (got[first.manifest_id].status, got[first.manifest_id].error) == ("failed", "no space left")
+    assert sum(r.status == "written" for r in got.values()) == 1
+    taken = next(r for r in got.values() if r.status == "written")
+    assert spark.read.parquet(run.targets[(first.root, first.folder)]).count() == taken.n_rows > 0
+
+
 def test_force_marks_one_final_per_folder(spark):
     out = landing.force_reingest(spark, tables_dir("sf0.001")).collect()
     assert "skipped" not in {r["status"] for r in out}
