@@ -41,8 +41,8 @@ BATCH_SEQUENCES = 256
 CACHE_WORDS = 500_000
 
 
-#: Words of these characters lower-case and compose the same way everywhere, and hold no white space.
-_PLAIN_WORD = regex.compile("[!-~\u00C0-\u017F]+")
+#: Texts of these characters lower-case and compose the same way everywhere, and have no other white space.
+_PLAIN_TEXT = regex.compile("[\\t-\\r -~\u00C0-\u017F]*")
 _PLAIN_NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": "\\s+"}, "content": " "}, {"type": "Lowercase"}]
 
 
@@ -52,9 +52,9 @@ class WordEncoder:
     For tokenizers that split at white space before anything else and drop it; the tokens of a text
     are then its words' tokens in order.
 
-    If the tokenizer only lower-cases and then cuts words by one pattern, plain words are cut here by
+    If the tokenizer only lower-cases and then cuts texts by one pattern, plain texts are cut here by
     that same pattern and the tokenizer's model is asked once for each distinct piece, which takes a
-    quarter of the time.  All other words and tokenizers go through the whole tokenizer.
+    fraction of the time.  All other texts and tokenizers go through the whole tokenizer.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -87,30 +87,29 @@ class WordEncoder:
         self.known_pieces[piece] = ids
         return ids
 
-    def _learn(self, words: list[bytes]) -> None:
-        other, line = [], b" ".join(words).decode()
-        if self.piece_pattern is None or any(t in line for t in self.added):
-            other = words
-        else:
-            for word in words:
-                text = word.decode()
-                if _PLAIN_WORD.fullmatch(text):
-                    pieces = self.piece_pattern.findall(text.lower())
-                    self.known[word] = b"".join([self.known_pieces.get(p) or self._encode_piece(p) for p in pieces])
-                else:
-                    other.append(word)
-        for k in range(0, len(other), 10_000):
-            some = other[k : k + 10_000]
+    def _is_plain(self, text: str) -> bool:
+        return self.piece_pattern is not None and _PLAIN_TEXT.fullmatch(text) is not None and not any(t in text for t in self.added)
+
+    def _encode_plain(self, text: str) -> bytes:
+        pieces = self.piece_pattern.findall(text.lower())
+        for piece in set(pieces).difference(self.known_pieces):
+            self._encode_piece(piece)
+        return b"".join(map(self.known_pieces.__getitem__, pieces))
+
+    def _encode_words(self, text: str) -> bytes:
+        words = text.encode("utf-8", "replace").split()
+        new = list(set(words).difference(self.known))
+        for k in range(0, len(new), 10_000):
+            some = new[k : k + 10_000]
             for word, code in zip(some, self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)):
                 self.known[word] = np.array(code.ids, self.type).tobytes()
+        return b"".join(map(self.known.__getitem__, words))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        words = [t.encode("utf-8", "replace").split() for t in texts]
         for cache in (self.known, self.known_pieces):
             if len(cache) > CACHE_WORDS:
                 cache.clear()
-        self._learn(list(set().union(*words) - self.known.keys()))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, w)), self.type) for w in words]
+        return [np.frombuffer(self._encode_plain(t) if self._is_plain(t) else self._encode_words(t), self.type) for t in texts]
 
 
 _encoders: dict[int, WordEncoder] = {}
