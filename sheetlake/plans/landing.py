@@ -168,7 +168,7 @@ def _land_one(spark: SparkSession, staging: str, job: dict, rows=None) -> str |
         return f"{type(exc).__name__}: {str(exc).splitlines()[0][:300]}"
 
 
-def _landed_now(spark: SparkSession, t: Tables, landing_base: str | None) -> DataFrame:
+def landed_now(spark: SparkSession, t: Tables, landing_base: str | None) -> DataFrame:
     """The stored inventory of the landing roots together with a fresh listing of them."""
     paths = t.manifest_entries.where("output_path is not null").select(F.regexp_replace("output_path", "/+$", "").alias("root")).distinct()
     listing = list_landing_roots(spark, {r.root: physical_root(r.root, landing_base) for r in paths.collect()})
@@ -195,7 +195,7 @@ def run_landing(
         parallelism = max(4, min(64, spark.sparkContext.defaultParallelism))
     t = root if isinstance(root, Tables) else Tables(spark, root)
     if landed is None and not force:
-        landed = _landed_now(spark, t, landing_base)
+        landed = landed_now(spark, t, landing_base)
     outcomes, headers = entry_outcomes(t, landed, force=force)
     work = scratch_dir(spark, "landing-run")
     outcomes = outcomes.withColumn(
