@@ -5,6 +5,10 @@ that they say nothing, nor so rare that one typing error changes them.  Several
 lexicon are drawn.  A text's fingerprint has, for each subset, one hash of the sorted distinct terms
 that the text has from it.  Copies agree in all of them; texts that share most terms agree in many.
 
+Subsets come in several densities.  The dense ones together hold the whole lexicon, so a text with any
+term from it has terms in a subset, however short it is.  Of the sparse ones a long text has only a few
+terms each, so that some of them stay the same when parts of the text change.
+
 A term is a lower-cased run of letters and digits and is handled by its 64-bit hash.  Everything is
 made of built-in functions.  The lexicon can't outgrow the driver: a term in it occurs in at least
 the share ``min_share`` of all documents, so there are at most (distinct terms of a mean document) /
@@ -18,9 +22,10 @@ from pyspark.sql import functions as F
 
 #: Band of the share of documents that hold a term; ln(1 / share) is its inverse document frequency.
 MIN_SHARE, MAX_SHARE = 0.01, 0.1
-SUBSETS = 32
-#: A subset holds a term with this chance, one in ...
-SPARSITY = 128
+#: At each density the lexicon is dealt at random into so many parts, of which the first so many are subsets.
+#: All parts of the first density are.
+DENSITIES = ((32, 32), (128, 16), (512, 16))
+SUBSETS = sum(taken for _, taken in DENSITIES)
 
 
 def terms(text: Column) -> Column:
@@ -29,19 +34,16 @@ def terms(text: Column) -> Column:
     return F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))
 
 
-def _in_subset(term: Column, subset: int) -> Column:
-    return F.pmod(F.xxhash64(term, F.lit(subset)), F.lit(SPARSITY)) == 0
+def _part(term: Column, density: int) -> Column:
+    """The part that a term is dealt to; each density goes by bits of its own of the term's hash."""
+    return F.shiftrightunsigned(term, 16 * density).bitwiseAND(F.lit(DENSITIES[density][0] - 1))
 
 
 def lexicon(texts: DataFrame, min_share: float = MIN_SHARE, max_share: float = MAX_SHARE) -> list[int]:
-    """The terms of the band that at least one random subset holds, for ``texts`` (text).
-
-    Document frequencies are counted over all texts.
-    """
+    """The terms of the band, for ``texts`` (text); document frequencies are counted over all texts."""
     n = texts.count()
     counts = texts.select(F.explode(terms(F.col("text"))).alias("term")).groupBy("term").count()
-    drawn = F.greatest(*[_in_subset(F.col("term"), k) for k in range(SUBSETS)])
-    return sorted(r.term for r in counts.where(F.col("count").between(min_share * n, max_share * n) & drawn).select("term").collect())
+    return sorted(r.term for r in counts.where(F.col("count").between(min_share * n, max_share * n)).select("term").collect())
 
 
 def _let(value: Column, use) -> Column:
@@ -56,14 +58,21 @@ def fingerprint(text: Column, lexicon_terms: list[int]) -> Column:
     The others belong to one subset each and are null where the text has no term from it.  A missing
     text counts as an empty one.
     """
-    kept = F.array(*map(F.lit, lexicon_terms)).cast("array<bigint>")
 
-    def one(chosen: Column, subset: int) -> Column:
-        return _let(F.filter(chosen, lambda t: _in_subset(t, subset)), lambda own: F.when(F.size(own) > 0, F.hash(own)))
+    def one(chosen: Column, density: int, part: int) -> Column:
+        return _let(F.filter(chosen, lambda t: _part(t, density) == part), lambda own: F.when(F.size(own) > 0, F.hash(own)))
+
+    def at(chosen: Column, density: int) -> Column:
+        parts, taken = DENSITIES[density]
+        drawn = chosen if taken == parts else F.filter(chosen, lambda t: _part(t, density) < taken)
+        return _let(drawn, lambda own: F.array(*[one(own, density, k) for k in range(taken)]))
 
     return _let(
         F.array_sort(terms(F.coalesce(text, F.lit("")))),
-        lambda all_terms: _let(F.array_intersect(all_terms, kept), lambda chosen: F.array(F.hash(all_terms), *[one(chosen, k) for k in range(SUBSETS)])),
+        lambda all_terms: _let(
+            F.filter(all_terms, lambda t: t.isin(lexicon_terms)),
+            lambda chosen: F.concat(F.array(F.hash(all_terms)), *[at(chosen, k) for k in range(len(DENSITIES))]),
+        ),
     )
 
 

@@ -163,6 +163,17 @@ def test_fingerprints(docs):
     assert {r.x for r in alike} == {1.0}
 
 
+def test_every_lexicon_term_shows_in_fingerprints(spark):
+    from pyspark.sql import functions as F
+
+    words = [f"term{k}" for k in range(200)]
+    texts = spark.createDataFrame([(w, f"{w} other{k}") for k, w in enumerate(words)], "text string, changed string")
+    terms = term_fingerprints.lexicon(texts.select("text"), 0.001, 0.1)
+    assert len(terms) == len(words)
+    a, b = (term_fingerprints.fingerprint(F.col(c), terms) for c in texts.columns)
+    assert {r.x for r in texts.select(term_fingerprints.likeness(a, b).alias("x")).collect()} == {1.0}
+
+
 def test_classifier_on_held_out_texts(spark):
     draw = random.Random(1)
     rows = []
