@@ -1,9 +1,10 @@
 """Pack documents into training sequences of several permitted lengths by variable-capacity best fit.
 
 Pieces are placed from long to short into the open sequence with the least room that still holds
-them.  If none does, a new one opens, of the length that costs least for this piece, given how much
-of the rest can still be filled.  At the end each sequence is cut down to the shortest permitted
-length that holds its contents.
+them.  If none does, a new one opens, of the length that costs least for each token that it is going to
+hold.  That is estimated from the sizes still to be placed: a length is filled with the longest pieces
+that fit, and pieces counted on for one sequence are not counted on for another.  At the end each
+sequence is cut down to the shortest permitted length that holds its contents.
 
 Documents are dealt to shards of bounded size by a hash, and each shard is packed in one task; more
 documents mean more shards, not larger ones.
@@ -11,6 +12,8 @@ documents mean more shards, not larger ones.
 
 from __future__ import annotations
 
+from bisect import bisect_left
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +30,21 @@ def sequence_cost(length: int) -> float:
     return length + length * length / 32_768
 
 
+def _filling(room: int, free: list[int], sizes: int) -> list[tuple[int, int]]:
+    """Pieces for ``room``, as (size, number), the longest that fit first.
+
+    ``free`` has the number of pieces of each size, and bit n of ``sizes`` is set if there are any of size n.
+    """
+    taken, limit = [], room
+    while fitting := sizes & ((2 << limit) - 1):
+        size = fitting.bit_length() - 1
+        n = min(free[size], room // size)
+        taken.append((size, n))
+        room -= n * size
+        limit = min(room, size - 1)
+    return taken
+
+
 def best_fit(sizes: list[int], lengths: tuple[int, ...] = LENGTHS) -> tuple[list[int], list[int], list[int]]:
     """Sequence number and offset of each piece, and each sequence's final length.
 
@@ -35,22 +53,43 @@ def best_fit(sizes: list[int], lengths: tuple[int, ...] = LENGTHS) -> tuple[list
     lengths = tuple(sorted(lengths))
     open_by_room: list[list[int]] = [[] for _ in range(lengths[-1] + 1)]
     rooms = 0  # bit r is set if an open sequence has room r
-    number, offset, used, opened = [], [], [], []
-    left = sum(sizes)
+    number, offset, used = [], [], []
+    # Pieces to come that no open sequence counts on, by size; bit n of free_sizes is set if there are any of size n.
+    to_come, free, free_sizes = [0] * (lengths[-1] + 1), [0] * (lengths[-1] + 1), 0
+    for size in sizes:
+        to_come[size] += 1
+        free[size] += 1
+        free_sizes |= 1 << size
+
+    def keep_free(size: int, n: int) -> None:
+        nonlocal free_sizes
+        if free[size] and not n:
+            free_sizes ^= 1 << size
+        free[size] = n
+
     for size in sizes:
-        left -= size
+        to_come[size] -= 1
         fitting = rooms >> size
         if fitting:
             room = size + (fitting & -fitting).bit_length() - 1
             k = open_by_room[room].pop()
             if not open_by_room[room]:
                 rooms ^= 1 << room
+            keep_free(size, min(free[size], to_come[size]))
         else:
-            # The piece bears its share of the cost of what the sequence is likely to hold.
-            room = min((x for x in lengths if x >= size), key=lambda x: (sequence_cost(x) / (size + min(left, x - size)), x))
+            keep_free(size, max(0, free[size] - 1))
+            best = None
+            for length in lengths[bisect_left(lengths, size) :]:
+                filling = _filling(length - size, free, free_sizes)
+                held = size + sum(s * n for s, n in filling)
+                cost = sequence_cost(lengths[bisect_left(lengths, held)]) / held
+                if best is None or cost < best[0]:
+                    best = cost, length, filling
+            _, room, filling = best
+            for s, n in filling:
+                keep_free(s, free[s] - n)
             k = len(used)
             used.append(0)
-            opened.append(room)
         number.append(k)
         offset.append(used[k])
         used[k] += size

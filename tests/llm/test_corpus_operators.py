@@ -124,6 +124,14 @@ def test_packing_places_everything_once(docs, texts):
         assert used <= length and (length == 64 or used > 64)
 
 
+def test_documents_of_equal_size_share_sequences():
+    number, offset, length = packing.best_fit([600] * 9)
+    assert length == [2048] * 3 and sorted(zip(number, offset)) == [(k, 600 * i) for k in range(3) for i in range(3)]
+    # The few short pieces fill only a few sequences and must not be counted on for all.
+    _, _, length = packing.best_fit([600] * 300 + [400] * 3)
+    assert length.count(1024) <= 4
+
+
 def test_token_files_round_trip(spark, docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer, folder = Tokenizer.from_file(path), scratch_dir(spark, "test-tokens")
