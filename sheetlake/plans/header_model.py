@@ -37,6 +37,15 @@ def _shape(cells, kinds):
     return filled, F.when(filled > 0, text / filled).otherwise(F.lit(0.0))
 
 
+def header_bounds(examples: DataFrame) -> tuple[float, int]:
+    """Smallest share of text cells and smallest number of cells among used header rows (share, filled).
+
+    Without examples, a header has text cells only.  An empty row is never one.
+    """
+    bounds = examples.agg(F.min("share").alias("share"), F.min("filled").alias("filled")).first()
+    return 1.0 if bounds["share"] is None else bounds["share"], bounds["filled"] or 1
+
+
 def header_row_model(spark: SparkSession, root: str) -> DataFrame:
     """Proposed header rows for current sheets no manifest covers, with the rule that chose them."""
     t = Tables(spark, root)
@@ -54,9 +63,7 @@ def header_row_model(spark: SparkSession, root: str) -> DataFrame:
         .agg(F.max(F.struct("n", F.negative("header_row").alias("neg"))).alias("best"), F.sum("n").alias("support"))
         .select("name_key", (-F.col("best.neg")).alias("name_row"), F.col("support").cast("long").alias("support"))
     )
-    bounds = examples.agg(F.min("share").alias("min_share"), F.min("filled").alias("min_filled")).first()
-    min_share = bounds["min_share"] if bounds["min_share"] is not None else 1.0
-    min_filled = max(bounds["min_filled"] or 0, 2)
+    min_share, min_filled = header_bounds(examples)
 
     cur = current_rows(t)
     covered = t.manifest_entries.select(F.col("input_path").alias("path"), "sheet_name").distinct()
