@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetlake.llm.text import WHITE_SPACE, documents, stage, whole_text
+from sheetlake.llm.text import WHITE_SPACE, documents, numbered_rows, stage, whole_text
 
 BLOCK_CHARS = 4096
 
@@ -49,34 +49,35 @@ def name_texts(texts: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
         parts = stage(parts, "pairs")
 
 
-def copy_groups(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """``doc_id, keep_id, group_size, kept, text_sha256`` for every document.
-
-    Of equal texts, the one with the most characters before white space was deleted stays, and of
-    these the one with the smallest doc_id.  A missing text is an empty one.  A doc_id that occurs
-    more than once counts once, with the text of the smallest digest; rows without one are left out.
-    """
-    text = without_white_space(whole_text())
-    rows = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("id"), text.alias("text"), F.length(whole_text()).alias("n_chars"))
-    facts = rows.select("id", F.struct(F.sha2("text", 256).alias("digest"), -F.col("n_chars")).alias("first")).groupBy("id").agg(F.min("first").alias("first"))
-    facts = stage(facts.select("id", "first.digest", F.col("first.col2").alias("minus_chars")), "digests")
+def row_groups(rows: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """``copy_groups`` of ``numbered_rows``, with each row's ``id``."""
+    text = without_white_space(whole_text("row.text"))
+    facts = rows.select("id", F.col("row.doc_id").alias("doc_id"), F.sha2(text, 256).alias("digest"), (-F.length(whole_text("row.text"))).alias("minus_chars"))
+    facts = stage(facts, "digests")
     shared = facts.groupBy("digest").count().where("count > 1").select("digest")
-    suspects = facts.join(shared, "digest").select("id", "digest")
-    texts = rows.join(suspects, "id").where(F.sha2("text", 256) == F.col("digest")).select("id", "text")
-    named = facts.join(name_texts(texts, block_chars).distinct(), "id", "left").withColumn("name", F.coalesce("name", "id"))
-    groups = named.groupBy("name").agg(F.min(F.struct("minus_chars", "id")).alias("best"), F.count("*").alias("group_size"))
+    suspects = facts.join(shared, "digest").select("id")
+    texts = rows.select("id", text.alias("text")).join(suspects, "id")
+    named = facts.join(name_texts(texts, block_chars), "id", "left").withColumn("name", F.coalesce("name", "id"))
+    groups = named.groupBy("name").agg(F.min(F.struct("minus_chars", "id", "doc_id")).alias("best"), F.count("*").alias("group_size"))
     return named.join(groups, "name").select(
-        F.col("id").alias("doc_id"), F.col("best.id").alias("keep_id"), "group_size", (F.col("id") == F.col("best.id")).alias("kept"), F.col("digest").alias("text_sha256")
+        "id", "doc_id", F.col("best.doc_id").alias("keep_id"), "group_size", (F.col("id") == F.col("best.id")).alias("kept"), F.col("digest").alias("text_sha256")
     )
 
 
-def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text another document keeps; all columns stay as they are.
+def copy_groups(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """``doc_id, keep_id, group_size, kept, text_sha256`` for every row.
 
-    Rows without a doc_id stay.
+    Of equal texts, the one with the most characters before white space was deleted stays, and of
+    these the one with the smallest doc_id.  A missing text is an empty one.  Rows that share a
+    doc_id or have none are judged each by its own text.
     """
-    dropped = copy_groups(docs).where("not kept").select(F.col("doc_id").alias("_dropped_id"))
-    return docs.join(dropped, docs["doc_id"] == dropped["_dropped_id"], "left_anti")
+    return row_groups(numbered_rows(docs), block_chars).drop("id")
+
+
+def drop_exact_copies(docs: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose text another row keeps; all columns stay as they are."""
+    rows = numbered_rows(docs)
+    return rows.join(row_groups(rows).where("not kept").select("id"), "id", "left_anti").select("row.*")
 
 
 def document_copies(spark: SparkSession, root: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetlake.llm.components import connected_components
-from sheetlake.llm.text import documents, stage, text_chunks, whole_text
+from sheetlake.llm.text import documents, numbered_rows, stage, text_chunks, whole_text
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -90,12 +90,13 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bi
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with one document of each group of near copies, the one with the smallest doc_id.
+    """``docs`` with one row of each group of near copies, the one with the smallest doc_id.
 
-    All columns stay as they are, and so do rows without a doc_id.
+    All columns stay as they are.  Rows that share a doc_id or have none are judged each by its own text.
     """
-    dropped = near_copy_groups(docs, shingle_words, max_bits).where("doc_id <> component_id").select(F.col("doc_id").alias("_dropped_id"))
-    return docs.join(dropped, docs["doc_id"] == dropped["_dropped_id"], "left_anti")
+    rows = numbered_rows(docs)
+    groups = near_copy_groups(rows.select(F.col("id").alias("doc_id"), "row.text"), shingle_words, max_bits)
+    return rows.join(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("id")), "id", "left_anti").select("row.*")
 
 
 def document_near_copies(spark: SparkSession, root: str) -> DataFrame:

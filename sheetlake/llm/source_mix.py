@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sheetlake.llm.text import documents, stage, word_count
+from sheetlake.llm.text import documents, numbered_rows, stage, word_count
 
 MAX_REPEATS = 3
 BLOCK_WORDS = 1024
@@ -68,17 +68,17 @@ def schedule(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
 
 
 def mix_pieces(sizes: DataFrame, targets: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 0) -> DataFrame:
-    """The mix as pieces of documents: ``slot, source_no, block, doc_id, repeat, first_word, n_words``.
+    """The mix as pieces of documents: ``slot, source_no, block, id, repeat, first_word, n_words``.
 
-    ``sizes`` has doc_id, source_no and size.  A source's pieces add up to its target, rounded to
+    ``sizes`` has id, source_no and size.  A source's pieces add up to its target, rounded to
     words.  The last few blocks of a source that the points leave without a slot follow after all
     slots (``slot`` is null).
     """
-    order = F.xxhash64("doc_id", F.lit(seed))
-    dealt = sizes.where("size > 0").select("doc_id", "source_no", "size", order.alias("draw")).withColumn("range", F.pmod("draw", F.lit(RANGES)))
+    order = F.xxhash64("id", F.lit(seed))
+    dealt = sizes.where("size > 0").select("id", "source_no", "size", order.alias("draw")).withColumn("range", F.pmod("draw", F.lit(RANGES)))
     ranges = dealt.groupBy("source_no", "range").agg(F.sum("size").alias("words"))
     before = ranges.select("source_no", "range", (F.sum("words").over(Window.partitionBy("source_no").orderBy("range")) - F.col("words")).alias("before"))
-    within = F.sum("size").over(Window.partitionBy("source_no", "range").orderBy("draw", "doc_id")) - F.col("size")
+    within = F.sum("size").over(Window.partitionBy("source_no", "range").orderBy("draw", "id")) - F.col("size")
     placed = dealt.withColumn("within", within).join(before, ["source_no", "range"]).join(targets.drop("source"), "source_no")
     taken = F.round("target").cast("long")
     passes = placed.withColumn("taken", taken).withColumn("repeat", F.explode(F.sequence(F.lit(0), F.lit(MAX_REPEATS - 1))))
@@ -87,29 +87,24 @@ def mix_pieces(sizes: DataFrame, targets: DataFrame, block_words: int = BLOCK_WO
     cut = passes.withColumn("block", F.explode(F.expr(f"sequence(start div {block_words}, (end - 1) div {block_words})")))
     first = F.greatest(F.col("start"), F.col("block") * block_words)
     last = F.least(F.col("end"), (F.col("block") + 1) * block_words)
-    pieces = cut.select("source_no", "block", "doc_id", "repeat", (first - F.col("start")).alias("first_word"), (last - first).alias("n_words"))
+    pieces = cut.select("source_no", "block", "id", "repeat", (first - F.col("start")).alias("first_word"), (last - first).alias("n_words"))
     return pieces.join(schedule(targets, block_words), ["source_no", "block"], "left")
 
 
-def plan_mix(docs: DataFrame, block_words: int = BLOCK_WORDS) -> tuple[DataFrame, DataFrame]:
-    """Sizes and targets of ``docs`` (``doc_id, size, source_no, source_size, target``), and the pieces.
-
-    A doc_id that occurs more than once counts once, with its first source and smallest size; rows
-    without a doc_id are left out.
-    """
-    facts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.struct("source", word_count(F.col("text")).alias("size")).alias("row"))
-    facts = stage(facts.groupBy("doc_id").agg(F.min("row").alias("row")).select("doc_id", "row.*"), "sizes")
+def plan_mix(rows: DataFrame, block_words: int = BLOCK_WORDS) -> tuple[DataFrame, DataFrame]:
+    """Sizes and targets of ``numbered_rows`` (``id, doc_id, size, source_no, source_size, target``), and the pieces."""
+    facts = stage(rows.select("id", "row.doc_id", "row.source", word_count(F.col("row.text")).alias("size")), "sizes")
     targets = stage(source_targets(facts), "targets")
     named = targets.withColumnRenamed("source", "same_source")
     sizes = facts.join(named, F.col("source").eqNullSafe(F.col("same_source"))).drop("source", "same_source")
-    return sizes, mix_pieces(sizes.select("doc_id", "source_no", "size"), targets, block_words)
+    return sizes, mix_pieces(sizes.select("id", "source_no", "size"), targets, block_words)
 
 
 def mix_amounts(docs: DataFrame) -> DataFrame:
-    """``doc_id, size, source_size, target, taken``: how many of its words the mix takes from each document."""
-    sizes, pieces = plan_mix(docs)
-    taken = pieces.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
-    return sizes.join(taken, "doc_id", "left").select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+    """``doc_id, size, source_size, target, taken``: how many of its words the mix takes from each row."""
+    sizes, pieces = plan_mix(numbered_rows(docs))
+    taken = pieces.groupBy("id").agg(F.sum("n_words").alias("taken"))
+    return sizes.join(taken, "id", "left").select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
@@ -117,10 +112,10 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
 
     Whole rows are returned, also for the one document of a source at which its target is reached.
     """
-    _, pieces = plan_mix(docs)
-    copies = pieces.groupBy(F.col("doc_id").alias("_mixed_id")).agg((F.max("repeat") + 1).cast("int").alias("_copies"))
-    rows = F.array_repeat(F.struct(*[docs[c] for c in docs.columns]), copies["_copies"])
-    return docs.join(copies, docs["doc_id"] == copies["_mixed_id"]).select(F.explode(rows).alias("row")).select("row.*")
+    rows = numbered_rows(docs)
+    _, pieces = plan_mix(rows)
+    copies = pieces.groupBy("id").agg((F.max("repeat") + 1).cast("int").alias("copies"))
+    return rows.join(copies, "id").select(F.explode(F.array_repeat("row", F.col("copies"))).alias("row")).select("row.*")
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:

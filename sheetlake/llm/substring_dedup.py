@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetlake.llm.repeat_sketch import sketch_repeats
-from sheetlake.llm.text import byte_sums, documents, mix, running_sum, sliding_min, span_hashes, string_hashes, text_bytes, text_chunks, whole_text, word_spans
+from sheetlake.llm.text import byte_sums, documents, mix, numbered_rows, running_sum, sliding_min, span_hashes, string_hashes, text_bytes, text_chunks, whole_text, word_spans
 
 WINDOW_WORDS = 50
 GROUP_WORDS = 8
@@ -68,10 +68,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     """``doc_id, n_words, n_removed, kept``: each text without the words that a repeated window covers.
 
     ``kept`` has the other words, joined by one space.  Windows are judged on the texts as they come.
-    A missing text has no words; a text shorter than a window loses none.  Rows without a doc_id are
-    left out; rows that share one count as one document when windows are compared.
+    A missing text has no words; a text shorter than a window loses none.  Rows that share a doc_id
+    or have none are documents of their own, which come after all others (but for one row of each doc_id).
     """
-    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    texts = numbered_rows(docs).select(F.col("id").alias("doc_id"), F.col("row.doc_id").cast("long").alias("given_id"), whole_text("row.text").alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches):
@@ -88,7 +88,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
                     words = [words[i] for i in np.flatnonzero(np.cumsum(change[:-1]) == 0)]
                 n_removed.append(n_words[-1] - len(words))
                 kept.append(b" ".join(words).decode())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept, pa.string())], ["doc_id", "n_words", "n_removed", "kept"])
+            yield pa.RecordBatch.from_arrays([batch.column("given_id"), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept, pa.string())], ["doc_id", "n_words", "n_removed", "kept"])
 
     return texts.join(repeated_windows(texts, window), "doc_id", "left").mapInArrow(run, "doc_id long, n_words long, n_removed long, kept string")
 

@@ -44,6 +44,29 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered_rows(docs: DataFrame) -> DataFrame:
+    """``(id, row)``: all columns of ``docs`` as ``row``, and a number that no other row has.
+
+    The number is the doc_id.  Of several rows that share one, the first by text hash has it; the
+    others, and rows without a doc_id, get numbers above all doc_ids.  Only these odd rows are written
+    out, so that their numbers stay the same however often the result is read.
+    """
+    rows = docs.select(F.col("doc_id").cast("long").alias("id"), F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    counts = rows.groupBy("id").count()
+    odd = F.col("id").isNull() | (F.col("count") > 1)
+    facts = counts.agg(F.max("id").alias("top"), F.count_if(odd).alias("n_odd")).first()
+    if not facts["n_odd"]:
+        return rows
+    shared = stage(counts.where("id is not null and count > 1").select(F.col("id").alias("shared_id")), "shared-ids")
+    same, given = F.col("id") == F.col("shared_id"), rows.where("id is not null")
+    apart = given.join(shared, same, "left_semi").union(rows.where("id is null")).orderBy("id", F.xxhash64(whole_text("row.text")))
+    apart = stage(apart.withColumn("n", F.monotonically_increasing_id()), "odd-rows")
+    first = apart.where("id is not null").groupBy("id").agg(F.min("n").alias("first_n")).select("first_n")
+    number = F.when(F.col("first_n").isNull(), F.col("n") + (max(facts["top"] or 0, 0) + 1)).otherwise(F.col("id"))
+    apart = apart.join(first, F.col("n") == F.col("first_n"), "left").select(number.alias("id"), "row")
+    return given.join(shared, same, "left_anti").union(apart)
+
+
 def text_chunks(batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that each piece holds about ``max_bytes`` of text, or one longer row."""
     for batch in batches:

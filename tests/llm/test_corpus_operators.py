@@ -109,6 +109,20 @@ def test_mix_reaches_targets(docs, texts):
     assert source_mix.mixed_documents(docs).columns == docs.columns
 
 
+def test_rows_that_share_or_lack_a_doc_id_keep_their_own_text(spark):
+    draw = random.Random(8)
+    a, b, c, d = (" ".join(str(draw.random()) for _ in range(80)) for _ in range(4))
+    rows = [(1, a, "s"), (2, a, "s"), (2, b, "s"), (3, c, "s"), (3, c, "s"), (None, d, "s"), (None, d, "s"), (None, a, "s")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for drop in exact_dedup.drop_exact_copies, simhash_dedup.drop_near_copies:
+        kept = drop(docs).collect()
+        assert sorted(r.text for r in kept) == sorted([a, b, c, d]) and (2, b, "s") in kept and (None, d, "s") in kept
+    assert exact_dedup.copy_groups(docs).count() == len(rows)
+    cleaned = substring_dedup.remove_repeated_passages(docs).collect()
+    assert sorted(r.kept for r in cleaned) == sorted([a, b, c, d] + [""] * 4)
+    assert sorted(r.text for r in source_mix.mixed_documents(docs).collect()) == sorted(r[1] for r in rows)
+
+
 def test_packing_places_everything_once(docs, texts):
     rows = packing.pack(packing_sizes := docs.selectExpr("doc_id", "coalesce(length(text), 0) as size"), lengths=(64, 256), shard_pieces=20).collect()
     sizes = {r.doc_id: r["size"] for r in packing_sizes.collect()}
