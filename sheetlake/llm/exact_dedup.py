@@ -6,8 +6,8 @@ at the same place.  Neighbouring pairs of names are then named in the same way,
 until one name stands for each whole text.  Names come from comparing the characters themselves, so
 two different texts never share one, however many texts there are.
 
-Only texts whose digest occurs more than once need naming: a text with a digest of its own has no
-equal.  All steps are grouped sums and joins on small rows; a group's rows are never gathered.
+A part that no other text has is named by its own doc_id, so only the names of shared parts are
+looked up.  All steps are grouped sums and joins; a group's rows are never gathered.
 """
 
 from __future__ import annotations
@@ -33,13 +33,13 @@ def name_texts(texts: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
     longest text.  An empty text is one empty block.
     """
     blocks = F.when(F.col("text") == "", F.array(F.lit(""))).otherwise(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{block_chars}}}"), F.lit(0)))
-    parts = stage(texts.select("id", F.posexplode(blocks).alias("place", "left")).withColumn("right", F.lit(None).cast("string")), "blocks")
+    parts = texts.select("id", F.posexplode(blocks).alias("place", "left")).withColumn("right", F.lit(None).cast("string"))
     while True:
         # The same document holds one part at each place, so its id names that part alone.
         same = ["place", "left", "right"]
-        names = parts.groupBy([F.col(c).alias(f"same_{c}") for c in same]).agg(F.min("id").alias("name"))
+        names = parts.groupBy([F.col(c).alias(f"same_{c}") for c in same]).agg(F.min("id").alias("name"), F.count("*").alias("n")).where("n > 1").drop("n")
         matched = [F.col(c).eqNullSafe(F.col(f"same_{c}")) for c in same]
-        named = stage(parts.join(names, matched).select("id", "place", "name"), "names")
+        named = stage(parts.join(names, matched, "left").select("id", "place", F.coalesce("name", "id").alias("name")), "names")
         if named.where("place > 0").isEmpty():
             return named.select("id", "name")
         side = F.col("place") % 2
@@ -53,11 +53,8 @@ def row_groups(rows: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """``copy_groups`` of ``numbered_rows``, with each row's ``id``."""
     text = without_white_space(whole_text("row.text"))
     facts = rows.select("id", F.col("row.doc_id").alias("doc_id"), F.sha2(text, 256).alias("digest"), (-F.length(whole_text("row.text"))).alias("minus_chars"))
-    facts = stage(facts, "digests")
-    shared = facts.groupBy("digest").count().where("count > 1").select("digest")
-    suspects = facts.join(shared, "digest").select("id")
-    texts = rows.select("id", text.alias("text")).join(suspects, "id")
-    named = facts.join(name_texts(texts, block_chars), "id", "left").withColumn("name", F.coalesce("name", "id"))
+    names = name_texts(rows.select("id", text.alias("text")), block_chars)
+    named = stage(facts.join(names, "id"), "named-texts")
     groups = named.groupBy("name").agg(F.min(F.struct("minus_chars", "id", "doc_id")).alias("best"), F.count("*").alias("group_size"))
     return named.join(groups, "name").select(
         "id", "doc_id", F.col("best.doc_id").alias("keep_id"), "group_size", (F.col("id") == F.col("best.id")).alias("kept"), F.col("digest").alias("text_sha256")

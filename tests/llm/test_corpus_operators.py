@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sheetlake.llm import chat_template, exact_dedup, packing, quality_classifier, simhash_dedup, source_mix, substring_dedup, suffix_dedup, term_fingerprints, token_files
@@ -48,6 +49,15 @@ def test_exact_copies(docs, texts):
     assert kept.columns == docs.columns and kept.count() == len(set(plain.values()))
 
 
+def test_texts_are_compared_by_their_characters(docs, texts, monkeypatch):
+    # Equal digests for all texts, made up for the test, must not make them copies; nor do different ones part copies.
+    want = {r.doc_id: r.keep_id for r in exact_dedup.copy_groups(docs).collect()}
+    for digest in (lambda text, bits: F.lit("same"), lambda text, bits: F.col("id").cast("string")):
+        with monkeypatch.context() as patch:
+            patch.setattr(exact_dedup.F, "sha2", digest)
+            assert {r.doc_id: r.keep_id for r in exact_dedup.copy_groups(docs).collect()} == want
+
+
 def test_near_copies(docs, texts):
     def simhash(text):
         words = text.encode().lower().split()
