@@ -12,10 +12,15 @@ even a source with most of the rows is spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sheetlake.llm.text import documents, numbered_rows, stage, word_count
+from sheetlake.llm.text import documents, numbered_rows, stage, text_bytes, text_chunks, whole_text, word_count, word_spans
 
 MAX_REPEATS = 3
 BLOCK_WORDS = 1024
@@ -68,9 +73,9 @@ def schedule(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
 
 
 def mix_pieces(sizes: DataFrame, targets: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 0) -> DataFrame:
-    """The mix as pieces of documents: ``slot, source_no, block, id, repeat, first_word, n_words``.
+    """The mix as pieces of documents: ``slot, source_no, block, at, id, repeat, first_word, n_words``.
 
-    ``sizes`` has id, source_no and size.  A source's pieces add up to its target, rounded to
+    ``at`` is the piece's first word within its block.  ``sizes`` has id, source_no and size.  A source's pieces add up to its target, rounded to
     words.  The last few blocks of a source that the points leave without a slot follow after all
     slots (``slot`` is null).
     """
@@ -87,10 +92,15 @@ def mix_pieces(sizes: DataFrame, targets: DataFrame, block_words: int = BLOCK_WO
     cut = passes.withColumn("block", F.explode(F.expr(f"sequence(start div {block_words}, (end - 1) div {block_words})")))
     first = F.greatest(F.col("start"), F.col("block") * block_words)
     last = F.least(F.col("end"), (F.col("block") + 1) * block_words)
-    pieces = cut.select("source_no", "block", "id", "repeat", (first - F.col("start")).alias("first_word"), (last - first).alias("n_words"))
+    pieces = cut.select("source_no", "block", (first - F.col("block") * block_words).alias("at"), "id", "repeat", (first - F.col("start")).alias("first_word"), (last - first).alias("n_words"))
     return pieces.join(schedule(targets, block_words), ["source_no", "block"], "left")
 
 
+def place_in_mix() -> Column:
+    """What the pieces are sorted by: slots in order, then the blocks without one."""
+    return F.struct(F.col("slot").isNull().alias("no_slot"), "slot", "source_no", "block", "at")
+
+
 def plan_mix(rows: DataFrame, block_words: int = BLOCK_WORDS) -> tuple[DataFrame, DataFrame]:
     """Sizes and targets of ``numbered_rows`` (``id, doc_id, size, source_no, source_size, target``), and the pieces."""
     facts = stage(rows.select("id", "row.doc_id", "row.source", word_count(F.col("row.text")).alias("size")), "sizes")
@@ -107,17 +117,53 @@ def mix_amounts(docs: DataFrame) -> DataFrame:
     return sizes.join(taken, "id", "left").select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
 
 
+def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each of a text's ``pieces`` (place, repeat, first_word, n_words), with its stretch of the text."""
+    for batch in text_chunks(batches):
+        data, offsets = text_bytes(batch.column("text"))
+        starts, _, first = word_spans(data, offsets)
+        starts = np.append(starts, len(data))
+        pieces = batch.column("pieces")
+        text = np.repeat(np.arange(batch.num_rows), pc.list_value_length(pieces).to_numpy(zero_copy_only=False))
+        place, repeat, first_word, n_words = pieces.flatten().flatten()
+        low = first[text] + first_word.to_numpy()
+        high = low + n_words.to_numpy()
+        begin = np.where(low == first[text], offsets[text], starts[low])
+        end = np.where(high == first[text + 1], offsets[text + 1], starts[high])
+        cut = pa.array([data[b:e].tobytes().decode() for b, e in zip(begin.tolist(), end.tolist())], pa.string())
+        ids, sources = (batch.column(c).take(pa.array(text)) for c in ("doc_id", "source"))
+        yield pa.RecordBatch.from_arrays([place, ids, sources, repeat, first_word, n_words, cut], ["place", "doc_id", "source", "repeat", "first_word", "n_words", "text"])
+
+
+def mixed_texts(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """The mixed text in slot order: ``slot, doc_id, source, repeat, first_word, n_words, text``.
+
+    A slot's block is one row or several, one for each document that it has words of.  White space
+    stays with the word before it, so the pieces of a document add up to its text.
+    """
+    rows = numbered_rows(docs)
+    _, pieces = plan_mix(rows, block_words)
+    cuts = pieces.groupBy("id").agg(F.collect_list(F.struct(place_in_mix().alias("place"), "repeat", "first_word", "n_words")).alias("pieces"))
+    texts = rows.select("id", F.col("row.doc_id").cast("long").alias("doc_id"), F.col("row.source").cast("string").alias("source"), whole_text("row.text").alias("text"))
+    place = "struct<no_slot: boolean, slot: long, source_no: int, block: long, at: long>"
+    schema = f"place {place}, doc_id long, source string, repeat int, first_word long, n_words long, text string"
+    cuts = cuts.withColumn("pieces", F.col("pieces").cast(f"array<struct<place: {place}, repeat: int, first_word: long, n_words: long>>"))
+    cut = texts.join(cuts, "id").select("doc_id", "source", "text", "pieces").mapInArrow(cut_texts, schema)
+    return cut.orderBy("place").select("place.slot", "doc_id", "source", "repeat", "first_word", "n_words", "text")
+
+
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the mix takes, each as often as it takes them, up to three times.
 
-    Whole rows are returned, also for the one document of a source at which its target is reached.
+    They are sorted by the slot in which they begin.  Whole rows are returned, also for the one
+    document of a source at which its target is reached.
     """
     rows = numbered_rows(docs)
     _, pieces = plan_mix(rows)
-    copies = pieces.groupBy("id").agg((F.max("repeat") + 1).cast("int").alias("copies"))
-    return rows.join(copies, "id").select(F.explode(F.array_repeat("row", F.col("copies"))).alias("row")).select("row.*")
+    copies = pieces.groupBy("id", "repeat").agg(F.min(place_in_mix()).alias("place"))
+    return rows.join(copies, "id").orderBy("place").select("row.*")
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:
-    """Mix all documents by source: ``mix_amounts`` of the documents table."""
-    return mix_amounts(documents(spark, root))
+    """Mix all documents by source: ``mixed_texts`` of the documents table."""
+    return mixed_texts(documents(spark, root))

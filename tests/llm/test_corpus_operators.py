@@ -119,6 +119,28 @@ def test_mix_reaches_targets(docs, texts):
     assert source_mix.mixed_documents(docs).columns == docs.columns
 
 
+def test_mixed_text_is_in_slot_order(docs, texts):
+    rows = source_mix.mixed_texts(docs, block_words=16).collect()
+    slots = [r.slot for r in rows if r.slot is not None]
+    assert slots == sorted(slots) and set(slots) <= set(range(slots[-1] + 1)) and all(r.slot is None for r in rows[len(slots) :])
+    amounts, taken, passes = source_mix.mix_amounts(docs).collect(), Counter(), {}
+    for r in rows:
+        assert len(r.text.encode().split()) == r.n_words
+        taken[r.doc_id] += r.n_words
+        passes.setdefault((r.doc_id, r.repeat), []).append((r.first_word, r.text))
+    assert taken == Counter({r.doc_id: r.taken for r in amounts if r.taken})
+    assert all(texts[i].startswith("".join(t for _, t in sorted(parts))) for (i, _), parts in passes.items())
+    # Each half of the mix has about the same share of every source.
+    halves = [Counter({r.slot: r.source for r in rows if r.slot is not None and (r.slot > slots[-1] / 2) == late}.values()) for late in (False, True)]
+    assert all(abs(halves[0][s] - halves[1][s]) <= 4 for s in halves[0] | halves[1])
+
+
+def test_mixed_documents_are_sorted_by_first_slot(spark):
+    made_up = [(i, " ".join(["word"] * 1024), "ab"[i % 2]) for i in range(60)]
+    got = [r.source for r in source_mix.mixed_documents(spark.createDataFrame(made_up, "doc_id long, text string, source string")).collect()]
+    assert len(got) == 60 and all(4 <= got[k : k + 10].count("b") <= 9 for k in range(0, 50, 10))
+
+
 def test_rows_that_share_or_lack_a_doc_id_keep_their_own_text(spark):
     draw = random.Random(8)
     a, b, c, d = (" ".join(str(draw.random()) for _ in range(80)) for _ in range(4))
@@ -221,7 +243,7 @@ def test_classifier_on_held_out_texts(spark):
 
 
 @pytest.mark.parametrize("operator", [
-    exact_dedup.copy_groups, exact_dedup.drop_exact_copies, simhash_dedup.near_copy_groups, simhash_dedup.drop_near_copies, source_mix.mix_amounts, source_mix.mixed_documents,
+    exact_dedup.copy_groups, exact_dedup.drop_exact_copies, simhash_dedup.near_copy_groups, simhash_dedup.drop_near_copies, source_mix.mix_amounts, source_mix.mixed_documents, source_mix.mixed_texts,
     packing.pack_documents, substring_dedup.remove_repeated_passages, suffix_dedup.remove_repeated_strings,
 ])
 def test_empty_table(docs, operator):
