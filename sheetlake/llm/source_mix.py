@@ -111,10 +111,13 @@ def plan_mix(rows: DataFrame, block_words: int = BLOCK_WORDS) -> tuple[DataFrame
 
 
 def mix_amounts(docs: DataFrame) -> DataFrame:
-    """``doc_id, size, source_size, target, taken``: how many of its words the mix takes from each row."""
+    """``doc_id, size, source_size, target, taken, first_slot``: how many of its words the mix takes from each row.
+
+    ``first_slot`` is the first slot of the mix that has words of the row, null if none has.
+    """
     sizes, pieces = plan_mix(numbered_rows(docs))
-    taken = pieces.groupBy("id").agg(F.sum("n_words").alias("taken"))
-    return sizes.join(taken, "id", "left").select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+    taken = pieces.groupBy("id").agg(F.sum("n_words").alias("taken"), F.min("slot").alias("first_slot"))
+    return sizes.join(taken, "id", "left").select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "first_slot")
 
 
 def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,5 +168,5 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:
-    """Mix all documents by source: ``mixed_texts`` of the documents table."""
-    return mixed_texts(documents(spark, root))
+    """What a mix of all documents takes from each: ``mix_amounts`` of the documents table."""
+    return mix_amounts(documents(spark, root))
