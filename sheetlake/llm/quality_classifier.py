@@ -59,10 +59,12 @@ def ngram_buckets(texts: pa.Array, bucket_bits: int) -> tuple[np.ndarray, np.nda
     starts, ends = starts[real], ends[real]
     runs = span_hashes(byte_sums(_LOWER[data]), starts, ends)
     first = np.searchsorted(starts, offsets)
+    begins = np.zeros(len(runs) + 1, bool)
+    begins[first] = True
     pairs = mix(runs[:-1] * np.uint64(3) + runs[1:]) if len(runs) else runs
     # A run that comes again at once, or after one other, makes the same pair whatever it says.
     again = runs[:-1] == runs[1:]
-    again[:-1] |= runs[:-2] == runs[2:]
+    again[:-1] |= (runs[:-2] == runs[2:]) & ~begins[2:-1]
     pairs[again] = REPEATED
     # Runs and pairs take turns; a text's last run has no pair and stands for itself twice.
     both = np.repeat(runs, 2)
@@ -74,7 +76,6 @@ def ngram_buckets(texts: pa.Array, bucket_bits: int) -> tuple[np.ndarray, np.nda
 
 def train_shard(texts: pa.Array, labels: np.ndarray, options: Training) -> np.ndarray:
     """Bucket weights after ``epochs`` passes of per-coordinate FTRL-proximal updates."""
-    buckets, first = ngram_buckets(texts, options.bucket_bits)
     z, n = np.zeros((2, (1 << options.bucket_bits) + 1))
 
     def weights(i: np.ndarray) -> np.ndarray:
@@ -82,10 +83,13 @@ def train_shard(texts: pa.Array, labels: np.ndarray, options: Training) -> np.nd
         return np.where(np.abs(z[i]) > options.l1, shrunk / ((options.beta + np.sqrt(n[i])) / options.alpha + options.l2), 0)
 
     rows = []
-    for k in range(len(labels)):
-        index, count = np.unique(buckets[first[k] : first[k + 1]], return_counts=True)
-        # The last coordinate is the intercept.
-        rows.append((np.append(index, len(z) - 1), np.append(count / max(1, count.sum()) * SCALE, 1.0)))
+    # Hashing takes many times a text's size, so it goes piece by piece; only bucket numbers and shares stay.
+    for piece in text_chunks([pa.RecordBatch.from_arrays([texts], ["text"])]):
+        buckets, first = ngram_buckets(piece.column("text"), options.bucket_bits)
+        for a, b in zip(first, first[1:]):
+            index, count = np.unique(buckets[a:b], return_counts=True)
+            # The last coordinate is the intercept.
+            rows.append((np.append(index, len(z) - 1).astype(np.int32), np.append(count / max(1, count.sum()) * SCALE, 1.0)))
     order = np.random.default_rng(7)
     for _ in range(options.epochs):
         for k in order.permutation(len(labels)):
