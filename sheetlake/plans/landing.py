@@ -139,7 +139,7 @@ class LandingRun:
     landing_base: str | None
 
 
-def _stage(spark: SparkSession, t: Tables, written: DataFrame, staging: str) -> None:
+def stage_rows(spark: SparkSession, t: Tables, written: DataFrame, staging: str) -> None:
     """Write the rendered data rows of all written entries once, partitioned by entry.
 
     Rendering happens here, in one job for all tables, so each table's own write is a plain
@@ -155,7 +155,7 @@ def _stage(spark: SparkSession, t: Tables, written: DataFrame, staging: str) ->
     rows.select("land_id", "row_index", values.alias("values")).write.mode("append").partitionBy("land_id").parquet(staging)
 
 
-def _land_one(spark: SparkSession, staging: str, job: dict, rows=None) -> str | None:
+def land_staged(spark: SparkSession, staging: str, job: dict, rows=None) -> str | None:
     try:
         df = spark.read.parquet(f"{staging}/land_id={job['land_id']}")
         if rows is not None:
@@ -215,9 +215,9 @@ def run_landing(
             chains.setdefault(target, []).append(row.asDict() | {"target": target})
         if not chains:
             return {}
-        _stage(spark, t, written, staging)
+        stage_rows(spark, t, written, staging)
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            results = pool.map(lambda chain: [(job["land_id"], _land_one(spark, staging, job)) for job in chain], chains.values())
+            results = pool.map(lambda chain: [(job["land_id"], land_staged(spark, staging, job)) for job in chain], chains.values())
             return {land_id: error for chain in results for land_id, error in chain if error is not None}
 
     report, failures = outcomes, {}
@@ -338,7 +338,7 @@ def landed_scan(spark: SparkSession, root: str) -> DataFrame:
     return counts.join(cols, ["root", "folder"]).select("root", "folder", "n_rows", "column_names", "n_nonnull")
 
 
-def _jobs_of(run: LandingRun) -> list[dict]:
+def written_tables(run: LandingRun) -> list[dict]:
     rows = (
         run.report.where(F.col("status") == "written")
         .select("land_id", "root", "folder", "input_path", "sheet_name", "names", "run_pos")
@@ -370,7 +370,7 @@ def parquet_land_check(spark: SparkSession, root: str) -> DataFrame:
     rows is not rewritten.
     """
     run = run_landing(spark, root, landing_base=_fresh_base(spark))
-    jobs = _jobs_of(run)
+    jobs = written_tables(run)
     schema = "root string, folder string, n_data_files int, has_success_marker boolean, has_summary_metadata boolean, n_rows bigint"
     if not jobs:
         return spark.createDataFrame([], schema)
@@ -381,7 +381,7 @@ def parquet_land_check(spark: SparkSession, root: str) -> DataFrame:
 
     def rewrite(job):
         if job["land_id"] in has_even:
-            return _land_one(spark, run.staging, job, rows=even)
+            return land_staged(spark, run.staging, job, rows=even)
         return None
 
     with ThreadPoolExecutor(max_workers=max(4, min(64, spark.sparkContext.defaultParallelism))) as pool:
@@ -469,7 +469,7 @@ def jdbc_round_trip(spark: SparkSession, root: str, url: str | None = None) -> D
     from sheetlake.operators.sink import jdbc_load
 
     run = run_landing(spark, root, landing_base=_fresh_base(spark))
-    jobs = _jobs_of(run)
+    jobs = written_tables(run)
     schema = "root string, folder string, n_rows bigint, n_columns int"
     if url is None:
         url = f"jdbc:derby:memory:landed_{os.getpid()}_{int(dt.datetime.now().timestamp() * 1000)};create=true"

@@ -72,8 +72,8 @@ def test_next_entry_takes_over_after_a_failed_write(spark, monkeypatch):
         later = again.withColumn("manifest_id", F.lit(10**9 + n).cast("long")).withColumn("submitted_at", F.expr(f"timestamp '2027-01-0{n} 00:00:00'"))
         entries = entries.unionByName(later)
     tables.manifest_entries = entries
-    broken, write = f"{first.manifest_id}_{first.entry_no}", landing._land_one
-    monkeypatch.setattr(landing, "_land_one", lambda s, staging, job, rows=None: "no space left" if job["land_id"] == broken else write(s, staging, job, rows))
+    broken, write = f"{first.manifest_id}_{first.entry_no}", landing.land_staged
+    monkeypatch.setattr(landing, "land_staged", lambda s, staging, job, rows=None: "no space left" if job["land_id"] == broken else write(s, staging, job, rows))
     run = landing.run_landing(spark, tables, landed=tables.landed_objects, landing_base=scratch_dir(spark, "test-landing"))
     got = {r.manifest_id: r for r in run.report.where((F.col("root") == first.root) & (F.col("folder") == first.folder)).orderBy(F.desc("run_pos")).collect()}
     assert (got[first.manifest_id].status, got[first.manifest_id].error) == ("failed", "no space left")

@@ -58,6 +58,10 @@ PAIRS = [
     ("history", "asset_history", "ASSET_HISTORY_SQL"),
     ("history", "upsert_current_assets", "UPSERT_CURRENT_ASSETS_SQL"),
     ("copies", "workbook_copy_groups", "WORKBOOK_COPY_GROUPS_SQL"),
+    ("golden", "golden_asset_records", "GOLDEN_ASSET_RECORDS_SQL"),
+    ("trends", "monthly_asset_counts", "MONTHLY_ASSET_COUNTS_SQL"),
+    ("refresh", "refresh_landed_sheets", "REFRESH_LANDED_SHEETS_SQL"),
+    ("typed", "typed_landed_tables", "TYPED_LANDED_TABLES_SQL"),
 ]
 
 
