@@ -41,7 +41,7 @@ def hashed_lines(texts: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
 
 def dropped_lines(texts: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """``id, places``: the lines that a document loses."""
-    lines = hashed_lines(texts, min_chars)
+    lines = stage(hashed_lines(texts, min_chars), "line-hashes")
     counts = lines.groupBy("hash", "more").agg(F.count_distinct("id").alias("n_docs"), F.max("id").alias("last_id"))
     # Written out, the frequent lines are a plain join side, so that Spark can split a very frequent line's rows.
     frequent = stage(counts.where(F.col("n_docs") >= min_documents).select("hash", "more", "last_id"), "frequent-lines")
