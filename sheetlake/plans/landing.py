@@ -33,14 +33,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sheetlake.functions.cells import render_cell
-from sheetlake.functions.naming import LINEAGE_COLUMNS
+from sheetlake.functions.naming import LINEAGE_COLUMNS, strip_one_slash
 from sheetlake.operators.columns import add_lineage
 from sheetlake.operators.sink import parquet_land
 from sheetlake.plans.headers import ENTRY_KEY, entry_checks, entry_data_rows, entry_headers, resolved_entries
 from sheetlake.plans.current import sql_render
 from sheetlake.plans.statements import OUTCOMES_CTE, header_cells_cte
 from sheetlake.session import scratch_dir
-from sheetlake.sources.listing import landed_folders, list_landing_roots
+from sheetlake.sources.listing import complete_folders, landed_folders, list_landing_roots
 from sheetlake.sources.tables import Tables
 
 RUN_ORDER = ["submitted_at", "manifest_id", "entry_no"]
@@ -155,23 +155,30 @@ def stage_rows(spark: SparkSession, t: Tables, written: DataFrame, staging: str)
     rows.select("land_id", "row_index", values.alias("values")).write.mode("append").partitionBy("land_id").parquet(staging)
 
 
-def land_staged(spark: SparkSession, staging: str, job: dict, rows=None) -> str | None:
+def land_staged(spark: SparkSession, staging: str, job: dict, rows=None, rows_per_file: int | None = None) -> str | None:
     try:
         df = spark.read.parquet(f"{staging}/land_id={job['land_id']}")
         if rows is not None:
             df = df.where(rows)
         cols = [F.get(F.col("values"), i).alias(name) for i, name in enumerate(job["names"])]
         table = add_lineage(df.select("row_index", *cols), job["input_path"], job["sheet_name"])
-        parquet_land(table, job["target"], order_by="row_index", keep=table.columns[1:])
+        if rows_per_file is not None:
+            table = table.repartitionByRange(max(1, -(-job["n_rows"] // rows_per_file)), "row_index")
+        several = rows_per_file is not None
+        parquet_land(table, job["target"], single_file=not several, success_marker=several, order_by="row_index", keep=table.columns[1:])
         return None
     except Exception as exc:  # one failing table must not stop the others
         return f"{type(exc).__name__}: {str(exc).splitlines()[0][:300]}"
 
 
-def landed_now(spark: SparkSession, t: Tables, landing_base: str | None) -> DataFrame:
-    """The stored inventory of the landing roots together with a fresh listing of them."""
-    paths = t.manifest_entries.where("output_path is not null").select(F.regexp_replace("output_path", "/+$", "").alias("root")).distinct()
+def landed_now(spark: SparkSession, t: Tables, landing_base: str | None, need_marker: bool = False) -> DataFrame:
+    """The stored inventory of the landing roots together with a fresh listing of them.
+
+    With ``need_marker``, folders whose write isn't marked as complete are left out of the listing."""
+    paths = t.manifest_entries.where("output_path is not null").select(strip_one_slash(F.col("output_path")).alias("root")).distinct()
     listing = list_landing_roots(spark, {r.root: physical_root(r.root, landing_base) for r in paths.collect()})
+    if need_marker:
+        listing = complete_folders(listing)
     return t.landed_objects.select(*listing.columns).unionByName(listing)
 
 
@@ -182,6 +189,7 @@ def run_landing(
     landing_base: str | None = None,
     force: bool = False,
     parallelism: int | None = None,
+    rows_per_file: int | None = None,
 ) -> LandingRun:
     """Run every manifest of the tables at ``root``: decide outcomes, stage and land tables.
 
@@ -190,12 +198,15 @@ def run_landing(
     whatever the first one wrote.  ``landing_base`` mirrors every root below a folder instead of writing to the
     roots themselves.  ``parallelism`` is how many table writes run at once (by default the
     cluster's default parallelism, between 4 and 64): each is one small Spark job.
+
+    ``rows_per_file`` lands large tables as several files, written by as many tasks.  The folder then
+    counts as landed only once Spark's success marker is there, which comes after the last file.
     """
     if parallelism is None:
         parallelism = max(4, min(64, spark.sparkContext.defaultParallelism))
     t = root if isinstance(root, Tables) else Tables(spark, root)
     if landed is None and not force:
-        landed = landed_now(spark, t, landing_base)
+        landed = landed_now(spark, t, landing_base, need_marker=rows_per_file is not None)
     outcomes, headers = entry_outcomes(t, landed, force=force)
     work = scratch_dir(spark, "landing-run")
     outcomes = outcomes.withColumn(
@@ -209,7 +220,7 @@ def run_landing(
     def land(written: DataFrame) -> dict[str, str]:
         """Stage and write the tables of these entries; returns the errors by ``land_id``."""
         chains: dict[str, list[dict]] = {}
-        for row in written.select("land_id", "root", "folder", "input_path", "sheet_name", "names", "run_pos").orderBy("run_pos").collect():
+        for row in written.select("land_id", "root", "folder", "input_path", "sheet_name", "names", "n_rows", "run_pos").orderBy("run_pos").collect():
             target = physical_root(row["root"], landing_base) + "/" + row["folder"]
             targets[(row["root"], row["folder"])] = target
             chains.setdefault(target, []).append(row.asDict() | {"target": target})
@@ -217,7 +228,7 @@ def run_landing(
             return {}
         stage_rows(spark, t, written, staging)
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            results = pool.map(lambda chain: [(job["land_id"], land_staged(spark, staging, job)) for job in chain], chains.values())
+            results = pool.map(lambda chain: [(job["land_id"], land_staged(spark, staging, job, rows_per_file=rows_per_file)) for job in chain], chains.values())
             return {land_id: error for chain in results for land_id, error in chain if error is not None}
 
     report, failures = outcomes, {}

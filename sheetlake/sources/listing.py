@@ -66,6 +66,13 @@ def landed_folders(objects: DataFrame) -> DataFrame:
     )
 
 
+def complete_folders(objects: DataFrame) -> DataFrame:
+    """The objects of those folders whose success marker, the last thing that a write adds, is there."""
+    folder = F.substring_index("object_key", "/", 1)
+    marked = objects.where(F.col("object_key") == F.concat(folder, F.lit("/_SUCCESS"))).select("output_path", folder.alias("marked"))
+    return objects.join(marked.distinct(), (objects["output_path"] == marked["output_path"]) & (folder == F.col("marked")), "left_semi")
+
+
 def list_landing_roots(spark: SparkSession, roots: dict[str, str]) -> DataFrame:
     """List real landing roots as ``(output_path, object_key, size_bytes, modified_at)``.
 
@@ -81,7 +88,6 @@ def list_landing_roots(spark: SparkSession, roots: dict[str, str]) -> DataFrame:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     for root, location in roots.items():
-        root = root.rstrip("/")
         path = jvm.org.apache.hadoop.fs.Path(location.rstrip("/"))
         fs = path.getFileSystem(conf)
         if not fs.exists(path):

@@ -73,7 +73,7 @@ def test_next_entry_takes_over_after_a_failed_write(spark, monkeypatch):
         entries = entries.unionByName(later)
     tables.manifest_entries = entries
     broken, write = f"{first.manifest_id}_{first.entry_no}", landing.land_staged
-    monkeypatch.setattr(landing, "land_staged", lambda s, staging, job, rows=None: "no space left" if job["land_id"] == broken else write(s, staging, job, rows))
+    monkeypatch.setattr(landing, "land_staged", lambda s, staging, job, **options: "no space left" if job["land_id"] == broken else write(s, staging, job, **options))
     run = landing.run_landing(spark, tables, landed=tables.landed_objects, landing_base=scratch_dir(spark, "test-landing"))
     got = {r.manifest_id: r for r in run.report.where((F.col("root") == first.root) & (F.col("folder") == first.folder)).orderBy(F.desc("run_pos")).collect()}
     assert (got[first.manifest_id].status, got[first.manifest_id].error) == ("failed", "no space left")
@@ -111,3 +111,27 @@ def test_merged_table_equals_history(spark):
     got = merged.select("path", "sheet_name", "asset_id", "row_index", "since_version")
     assert got.count() == expected.count()
     assert got.subtract(expected).count() == 0
+
+
+def test_a_root_ending_in_two_slashes_counts_as_landed(spark):
+    t = Tables(spark, tables_dir("sf0.001"))
+    first = landing.planned_outcomes(spark, tables_dir("sf0.001")).where("status = 'written'").orderBy("run_pos").first()
+    t.manifest_entries = t.manifest_entries.where(F.col("manifest_id") == first.manifest_id).where(F.col("entry_no") == first.entry_no).withColumn("output_path", F.lit("lake://odd//"))
+    base = scratch_dir(spark, "test-slashes")
+    runs = [landing.run_landing(spark, t, landing_base=base).report.collect()[0].status for _ in range(2)]
+    assert runs == ["written", "skipped"]
+
+
+def test_several_files_count_only_with_their_marker(spark):
+    root, base = tables_dir("sf0.001"), scratch_dir(spark, "test-files")
+    run = landing.run_landing(spark, root, landing_base=base, rows_per_file=20)
+    written = {(r.root, r.folder): r for r in run.report.where("status = 'written'").collect()}
+    broken = max(written, key=lambda key: written[key].n_rows)
+    for key, row in written.items():
+        folder = _local(run.targets[key])
+        files = [f for f in os.listdir(folder) if f.startswith("part-")]
+        assert (len(files) > 1) == (row.n_rows > 20) and "_SUCCESS" in os.listdir(folder)
+        assert spark.read.parquet(run.targets[key]).count() == row.n_rows
+    os.remove(_local(run.targets[broken]) + "/_SUCCESS")
+    again = landing.run_landing(spark, root, landing_base=base, rows_per_file=20)
+    assert [(r.root, r.folder) for r in again.report.where("status = 'written'").collect()] == [broken]
