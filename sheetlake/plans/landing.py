@@ -190,6 +190,7 @@ def run_landing(
     force: bool = False,
     parallelism: int | None = None,
     rows_per_file: int | None = None,
+    resume_dir: str | None = None,
 ) -> LandingRun:
     """Run every manifest of the tables at ``root``: decide outcomes, stage and land tables.
 
@@ -201,19 +202,25 @@ def run_landing(
 
     ``rows_per_file`` lands large tables as several files, written by as many tasks.  The folder then
     counts as landed only once Spark's success marker is there, which comes after the last file.
+
+    ``resume_dir`` keeps the run's decisions.  A run that was stopped and starts again with the same folder
+    sticks to them: it writes only the tables that are still missing and reports all as written.
     """
     if parallelism is None:
         parallelism = max(4, min(64, spark.sparkContext.defaultParallelism))
     t = root if isinstance(root, Tables) else Tables(spark, root)
     if landed is None and not force:
         landed = landed_now(spark, t, landing_base, need_marker=rows_per_file is not None)
-    outcomes, headers = entry_outcomes(t, landed, force=force)
     work = scratch_dir(spark, "landing-run")
-    outcomes = outcomes.withColumn(
-        "land_id", F.when((F.col("own_status") == "written") & ~F.col("was_landed"), F.concat_ws("_", "manifest_id", "entry_no"))
-    ).join(headers.select(*ENTRY_KEY, "names"), ENTRY_KEY, "left")
-    outcomes.write.parquet(f"{work}/outcomes")
-    outcomes = spark.read.parquet(f"{work}/outcomes")
+    decisions = f"{resume_dir or work}/outcomes"
+    resumed = "_SUCCESS" in folder_files(spark, decisions)
+    if not resumed:
+        outcomes, headers = entry_outcomes(t, landed, force=force)
+        outcomes = outcomes.withColumn(
+            "land_id", F.when((F.col("own_status") == "written") & ~F.col("was_landed"), F.concat_ws("_", "manifest_id", "entry_no"))
+        ).join(headers.select(*ENTRY_KEY, "names"), ENTRY_KEY, "left")
+        outcomes.write.mode("overwrite").parquet(decisions)
+    outcomes = spark.read.parquet(decisions)
     staging = f"{work}/staging"
     targets: dict[tuple, str] = {}
 
@@ -233,7 +240,12 @@ def run_landing(
 
     report, failures = outcomes, {}
     tried = outcomes.where("status = 'written'").select("land_id")
-    failed_now = land(outcomes.where("status = 'written'"))
+    missing = outcomes.where("status = 'written'")
+    if resumed and landed is not None:
+        # None of these folders was there when the run decided, so it wrote those that are there now.
+        there = landed_folders(landed).where("landed").select(F.col("output_path").alias("root"), "folder")
+        missing = missing.join(there, ["root", "folder"], "left_anti")
+    failed_now = land(missing)
     while failed_now:
         # A failed write leaves its folder to the next entry that can be written there.
         failures |= failed_now

@@ -11,13 +11,13 @@ the stream is drained and the caller flushes).  Each micro-batch:
 3. records the outcomes (``outcomes/batch_id=<n>``).
 
 Outcomes of a replayed batch replace their own folder, and manifests already decided are
-never landed again, so restarts neither report an entry twice nor rewrite a folder.
+never landed again, so restarts neither report an entry twice nor rewrite a folder.  A batch that
+was stopped while landing goes on with the decisions it had made (``runs/<n>``).
 """
 
 from __future__ import annotations
 
-import time
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,13 +40,20 @@ ENTRY_SCHEMA = T.StructType(
     ]
 )
 
+ENTRY_SCHEMA_TEXT = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ENTRY_SCHEMA)
 OUTCOME_SCHEMA = "manifest_id bigint, entry_no int, folder string, status string, n_rows bigint"
+#: Batch numbers of flushes start here, above those of the stream.
+FLUSHES = 1_000_000_000
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path`` with each row's batch_id, empty if nothing has been written there yet."""
+    schema += ", batch_id bigint"
     try:
-        return spark.read.parquet(path)
-    except Exception:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -68,12 +75,12 @@ class ManifestStreamLander:
         return f"{self.work_dir}/outcomes"
 
     def outcomes(self) -> DataFrame:
-        df = _read_or_empty(self.spark, self.outcomes_dir, OUTCOME_SCHEMA + ", batch_id bigint")
+        df = _read_or_empty(self.spark, self.outcomes_dir, OUTCOME_SCHEMA)
         return df.select("manifest_id", "entry_no", "folder", "status", "n_rows")
 
     def _decide(self, batch_id: int, drained: bool) -> None:
         spark = self.spark
-        entries = _read_or_empty(spark, self.entries_dir, ENTRY_SCHEMA).select(*ENTRY_SCHEMA.fieldNames())
+        entries = _read_or_empty(spark, self.entries_dir, ENTRY_SCHEMA_TEXT).select(*ENTRY_SCHEMA.fieldNames())
         decided = self.outcomes().select("manifest_id").distinct()
         open_entries = entries.join(decided, "manifest_id", "left_anti")
         if not drained:
@@ -88,7 +95,7 @@ class ManifestStreamLander:
         roots = [r[0] for r in entries.select(F.regexp_replace("output_path", "/$", "")).distinct().collect() if r[0]]
         listing = list_landing_roots(spark, {r: physical_root(r, self.landing_base) for r in roots})
         state = t.landed_objects.select("output_path", "object_key", "size_bytes", "modified_at").unionByName(listing)
-        run = run_landing(spark, t, landed=state, landing_base=self.landing_base)
+        run = run_landing(spark, t, landed=state, landing_base=self.landing_base, resume_dir=f"{self.work_dir}/runs/{batch_id}")
         run.report.select("manifest_id", "entry_no", "folder", "status", "n_rows").write.mode("overwrite").parquet(f"{self.outcomes_dir}/batch_id={batch_id}")
 
     def _batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -109,8 +116,12 @@ class ManifestStreamLander:
             raise query.exception()
 
     def flush(self) -> None:
-        """Decide the manifests still open once the stream is drained."""
-        self._decide(batch_id=1_000_000_000 + int(time.time()), drained=True)
+        """Decide the manifests still open once the stream is drained.
+
+        A flush that was stopped must be repeated before more entries are streamed."""
+        last = _read_or_empty(self.spark, self.entries_dir, ENTRY_SCHEMA_TEXT).agg(F.max("batch_id")).first()[0]
+        if last is not None:
+            self._decide(batch_id=FLUSHES + last, drained=True)
 
 
 def _stream_outcomes_sql() -> str:
