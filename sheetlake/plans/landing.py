@@ -497,17 +497,19 @@ def jdbc_round_trip(spark: SparkSession, root: str, url: str | None = None) -> D
     if url is None:
         url = f"jdbc:derby:memory:landed_{os.getpid()}_{int(dt.datetime.now().timestamp() * 1000)};create=true"
     options = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"} if url.startswith("jdbc:derby") else {}
-    facts = []
-    for i, job in enumerate(jobs):
-        table_name = f"LANDED_{i + 1}"
+
+    def load(i: int) -> tuple:
+        job, table_name = jobs[i], f"LANDED_{i + 1}"
         df = spark.read.parquet(job["target"])
         jdbc_load(df, url, table_name, mode="overwrite", **options)
         back = spark.read.format("jdbc").option("url", url).option("dbtable", table_name).option("pushDownPredicate", "false")
         for k, v in options.items():
             back = back.option(k, v)
         back = back.load()
-        facts.append((job["root"], job["folder"], back.count(), len(back.columns)))
-    return spark.createDataFrame(facts, schema)
+        return job["root"], job["folder"], back.count(), len(back.columns)
+
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        return spark.createDataFrame(list(pool.map(load, range(len(jobs)))), schema)
 
 
 def planned_outcomes(spark: SparkSession, root: str) -> DataFrame:
