@@ -18,7 +18,7 @@ import threading
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _PACKAGE_DIR = os.path.dirname(os.path.abspath(__file__))
 _lock = threading.Lock()
@@ -87,3 +87,10 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder path below the checkpoint root for one run of one job."""
     base = checkpoint_root(spark).rstrip("/")
     return f"{base}/sheetlake-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def written_once(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a new scratch folder and return the written table, for results that are read several times."""
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
