@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetlake.llm.repeat_sketch import KeySketch, sketch_present, sketch_repeats
-from sheetlake.llm.text import byte_sums, documents, mix, sliding_min, span_hashes, stage, string_hashes, text_bytes, text_chunks, whole_text
+from sheetlake.llm.text import byte_sums, documents, mix, numbered_rows, sliding_min, span_hashes, stage, string_hashes, text_bytes, text_chunks, whole_text
 
 THRESHOLD = 200
 #: Share of the threshold that a sampled string takes; longer ones give more samples and shorter edges.
@@ -178,10 +178,10 @@ def remove_repeated_strings(docs: DataFrame, threshold: int = THRESHOLD) -> Data
     """``doc_id, n_bytes, n_removed, n_spans, kept``: each text's UTF-8 bytes without repeated strings.
 
     ``n_spans`` counts the removed runs, ``kept`` has the other bytes.  Strings are judged on the texts
-    as they come and never reach over a text's end.  A missing text is an empty one.  Rows without a
-    doc_id are left out; doc_id must not repeat.
+    as they come and never reach over a text's end.  A missing text is an empty one.  Rows that share a
+    doc_id or have none are documents of their own.
     """
-    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    texts = numbered_rows(docs).select(F.col("id").alias("doc_id"), F.col("row.doc_id").cast("long").alias("given_id"), whole_text("row.text").alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches):
@@ -192,9 +192,9 @@ def remove_repeated_strings(docs: DataFrame, threshold: int = THRESHOLD) -> Data
                 spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
                 rows.append((b - a, int(gone.sum()), spans, data[a:b][~gone].tobytes()))
             columns = [pa.array(x, kind) for x, kind in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+            yield pa.RecordBatch.from_arrays([batch.column("given_id"), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return texts.join(repeated_spans(texts, threshold), "doc_id", "left").mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return texts.join(repeated_spans(texts.drop("given_id"), threshold), "doc_id", "left").mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def document_repeats(spark: SparkSession, root: str) -> DataFrame:

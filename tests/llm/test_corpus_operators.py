@@ -153,6 +153,8 @@ def test_rows_that_share_or_lack_a_doc_id_keep_their_own_text(spark):
     cleaned = substring_dedup.remove_repeated_passages(docs).collect()
     assert sorted(r.kept for r in cleaned) == sorted([a, b, c, d] + [""] * 4)
     assert sorted(r.text for r in source_mix.mixed_documents(docs).collect()) == sorted(r[1] for r in rows)
+    bare = suffix_dedup.remove_repeated_strings(docs).collect()
+    assert sorted(bytes(r.kept).decode() for r in bare) == [""] * 7 + [b] and sorted(str(r.doc_id) for r in bare) == sorted(str(r[0]) for r in rows)
 
 
 def test_packing_places_everything_once(docs, texts):
