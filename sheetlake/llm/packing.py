@@ -6,6 +6,7 @@ hold.  That is estimated from the sizes still to be placed: a length is filled w
 that fit, and pieces counted on for one sequence are not counted on for another.  At the end each
 sequence is cut down to the shortest permitted length that holds its contents.
 
+Sizes are counted in tokens, and the sequences hold the tokens themselves with the documents' borders.
 Documents are dealt to shards of bounded size by a hash, and each shard is packed in one task; more
 documents mean more shards, not larger ones.
 """
@@ -13,16 +14,19 @@ documents mean more shards, not larger ones.
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetlake.llm.text import documents, stage, word_count
+from sheetlake.llm.text import documents, stage, text_chunks, whole_text
+from sheetlake.llm.token_files import END_TOKEN, default_tokenizer, word_encoder
 
 LENGTHS = (512, 1024, 2048, 4096, 8192)
-SHARD_PIECES = 20_000
+#: Pieces and tokens that a shard has on average at most.
+SHARD_PIECES, SHARD_TOKENS = 20_000, 1 << 23
 
 
 def sequence_cost(length: int) -> float:
@@ -100,31 +104,69 @@ def best_fit(sizes: list[int], lengths: tuple[int, ...] = LENGTHS) -> tuple[list
     return number, offset, [next(x for x in lengths if x >= n) for n in used]
 
 
-def pack(sizes: DataFrame, lengths: tuple[int, ...] = LENGTHS, shard_pieces: int = SHARD_PIECES) -> DataFrame:
-    """Place ``sizes`` (doc_id, size) into sequences.
+def token_pieces(docs: DataFrame, tokenizer_file: str, most: int, end_token: int) -> DataFrame:
+    """``doc_id, first_token, n_tokens, ids``: each text's tokens and an end token, cut after every ``most``.
 
-    One row per piece: ``doc_id, first_token, n_tokens, shard, sequence, offset, length``; a sequence
-    is named by (shard, sequence).  A document longer than the largest length is cut into pieces of
-    that length and a rest.  Every row is packed, repeated ones too; sizes below 1 give no piece.
+    ``ids`` has the tokens as little-endian integers of the smallest type that fits the vocabulary.
     """
-    most = max(lengths)
-    pieces = sizes.where("size > 0").select("doc_id", F.col("size").cast("long").alias("size"), F.explode(F.expr(f"sequence(0L, (size - 1) div {most})")).alias("part"))
-    pieces = stage(pieces.select("doc_id", (F.col("part") * most).alias("first_token"), F.least(F.lit(most), F.col("size") - F.col("part") * most).cast("int").alias("n_tokens")), "pieces")
-    shards = max(1, -(-pieces.count() // shard_pieces))
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["n_tokens", "doc_id", "first_token"], ascending=[False, True, True])
-        number, offset, length = best_fit(pdf["n_tokens"].tolist(), lengths)
-        return pdf.assign(sequence=number, offset=offset, length=np.array(length)[number])
+    with open(tokenizer_file, encoding="utf-8") as f:
+        shared = docs.sparkSession.sparkContext.broadcast(f.read())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = word_encoder(shared.value)
+        for batch in text_chunks(batches):
+            rows, firsts, pieces = [], [], []
+            for row, ids in enumerate(encoder.encode(batch.column("text").to_pylist())):
+                ids = np.append(ids, encoder.type.type(end_token))
+                for first in range(0, len(ids), most):
+                    rows.append(row)
+                    firsts.append(first)
+                    pieces.append(ids[first : first + most])
+            columns = [batch.column("doc_id").take(pa.array(rows)), pa.array(firsts, pa.int64()), pa.array(map(len, pieces), pa.int32()), pa.array([p.tobytes() for p in pieces], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "first_token", "n_tokens", "ids"])
+
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    return texts.mapInArrow(run, "doc_id long, first_token long, n_tokens int, ids binary")
+
+
+def pack_documents(
+    docs: DataFrame, tokenizer_file: str | None = None, lengths: tuple[int, ...] = LENGTHS, end_token: int = END_TOKEN, shard_pieces: int = SHARD_PIECES
+) -> DataFrame:
+    """Pack the tokens of ``docs``, one row per sequence: ``shard, sequence, length, ids, doc_ids, first_tokens, offsets``.
+
+    A sequence is named by (shard, sequence) and has at most ``length`` tokens, one of the permitted
+    lengths; ``ids`` has no padding.  ``doc_ids`` lists the documents in it, ``offsets`` where each starts
+    in ``ids``, and ``first_tokens`` at which of its own tokens.  Every document ends with an end token; one
+    longer than the largest length is cut into pieces of that length and a rest.  Every row is packed,
+    repeated ones too, and a missing or empty text is its end token.
+    """
+    pieces = stage(token_pieces(docs, tokenizer_file or default_tokenizer(), max(lengths), end_token), "pieces")
+    size = pieces.agg(F.count("*").alias("pieces"), F.sum("n_tokens").alias("tokens")).first()
+    shards = max(1, -(-size["pieces"] // shard_pieces), -(-(size["tokens"] or 0) // SHARD_TOKENS))
+
+    def run(shard: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        table = table.sort_by([("n_tokens", "descending"), ("doc_id", "ascending"), ("first_token", "ascending")])
+        number, offset, length = (np.array(x, np.int32) for x in best_fit(table["n_tokens"].to_pylist(), lengths))
+        order = np.lexsort((offset, number))
+        table = table.take(pa.array(order))
+        # Where each sequence starts, counted in pieces and in tokens.
+        first = np.searchsorted(number[order], np.arange(len(length) + 1))
+        before = np.concatenate([[0], np.cumsum(table["n_tokens"].to_numpy())])
+        data = b"".join(table["ids"].to_pylist())
+        ids = np.frombuffer(data, f"<u{len(data) // before[-1]}").astype(np.int32)
+
+        def lists(starts: np.ndarray, values: pa.Array) -> pa.Array:
+            return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), values)
+
+        columns = [pa.array([shard[0].as_py()] * len(length), pa.int64()), pa.array(np.arange(len(length)), pa.int32()), pa.array(length), lists(before[first], pa.array(ids))]
+        columns += [lists(first, x) for x in (table["doc_id"].combine_chunks(), table["first_token"].combine_chunks(), pa.array(offset[order]))]
+        return pa.Table.from_arrays(columns, ["shard", "sequence", "length", "ids", "doc_ids", "first_tokens", "offsets"])
 
     # Documents that repeat one id are told apart by their row's place, so no id fills a shard.
     dealt = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "first_token", F.monotonically_increasing_id()), F.lit(shards)))
-    return dealt.groupBy("shard").applyInPandas(run, "doc_id long, first_token long, n_tokens int, shard long, sequence int, offset int, length int")
-
-
-def pack_documents(docs: DataFrame) -> DataFrame:
-    """``pack`` whole documents, counted in words and one end mark each; an empty text is its mark."""
-    return pack(docs.select(F.col("doc_id").cast("long"), (word_count(F.col("text")) + 1).alias("size")))
+    return dealt.groupBy("shard").applyInArrow(
+        run, "shard long, sequence int, length int, ids array<int>, doc_ids array<long>, first_tokens array<long>, offsets array<int>"
+    )
 
 
 def document_sequences(spark: SparkSession, root: str) -> DataFrame:

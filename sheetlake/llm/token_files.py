@@ -47,14 +47,12 @@ _PLAIN_NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex":
 
 
 class WordEncoder:
-    """Encodes texts word by word, each distinct word once.
+    """Encodes texts, each distinct word once where the tokenizer allows it.
 
-    For tokenizers that split at white space before anything else and drop it; the tokens of a text
-    are then its words' tokens in order.
-
-    If the tokenizer only lower-cases and then cuts texts by one pattern, plain texts are cut here by
-    that same pattern and the tokenizer's model is asked once for each distinct piece, which takes a
-    fraction of the time.  All other texts and tokenizers go through the whole tokenizer.
+    If the tokenizer only lower-cases and then cuts texts by one pattern that drops white space, plain
+    texts are cut here by that same pattern and the tokenizer's model is asked once for each distinct
+    piece, which takes a fraction of the time.  Its other texts are encoded word by word.  Any other
+    tokenizer may treat white space as part of a token and gets whole texts.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -77,6 +75,7 @@ class WordEncoder:
             return None
         split, symbols = steps
         cuts_only = split["behavior"] == "Removed" and split["invert"] and "Regex" in split["pattern"]
+        cuts_only = cuts_only and not regex.search(split["pattern"]["Regex"], " ")
         if not cuts_only or symbols["add_prefix_space"] or symbols["use_regex"] or spec.get("post_processor"):
             return None
         return regex.compile(split["pattern"]["Regex"])
@@ -88,7 +87,7 @@ class WordEncoder:
         return ids
 
     def _is_plain(self, text: str) -> bool:
-        return self.piece_pattern is not None and _PLAIN_TEXT.fullmatch(text) is not None and not any(t in text for t in self.added)
+        return _PLAIN_TEXT.fullmatch(text) is not None and not any(t in text for t in self.added)
 
     def _encode_plain(self, text: str) -> bytes:
         pieces = self.piece_pattern.findall(text.lower())
@@ -106,6 +105,8 @@ class WordEncoder:
         return b"".join(map(self.known.__getitem__, words))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
+        if self.piece_pattern is None:
+            return [np.array(code.ids, self.type) for code in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         for cache in (self.known, self.known_pieces):
             if len(cache) > CACHE_WORDS:
                 cache.clear()
@@ -242,11 +243,12 @@ def read_token_digests(index: DataFrame, folder: str) -> DataFrame:
     return read.join(before, "file_no").select("doc_id", (F.col("before") + F.col("first_token")).alias("start"), "n_tokens", "ids_crc32")
 
 
-def document_tokens(spark: SparkSession, root: str, tokenizer_file: str | None = None) -> DataFrame:
-    """Write all documents as token files in the shared scratch folder and read them back.
+def default_tokenizer() -> str:
+    """``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
-    The default tokenizer is ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names.
-    """
+
+def document_tokens(spark: SparkSession, root: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Write all documents as token files in the shared scratch folder and read them back."""
     folder = scratch_dir(spark, "tokens")
-    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return read_token_digests(write_token_files(documents(spark, root), folder, tokenizer_file), folder)
+    return read_token_digests(write_token_files(documents(spark, root), folder, tokenizer_file or default_tokenizer()), folder)

@@ -3,6 +3,8 @@
 import hashlib
 import os
 import random
+import struct
+import zlib
 from collections import Counter
 
 import pytest
@@ -157,19 +159,23 @@ def test_rows_that_share_or_lack_a_doc_id_keep_their_own_text(spark):
     assert sorted(bytes(r.kept).decode() for r in bare) == [""] * 7 + [b] and sorted(str(r.doc_id) for r in bare) == sorted(str(r[0]) for r in rows)
 
 
-def test_packing_places_everything_once(docs, texts):
-    rows = packing.pack(packing_sizes := docs.selectExpr("doc_id", "coalesce(length(text), 0) as size"), lengths=(64, 256), shard_pieces=20).collect()
-    sizes = {r.doc_id: r["size"] for r in packing_sizes.collect()}
-    placed, bins = Counter(), {}
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_packed_sequences_hold_every_token_once(docs, texts, name):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    odd = docs.union(docs.where("doc_id = 1").withColumn("doc_id", F.lit(None))).union(docs.where("doc_id = 4"))  # no doc_id, a repeated row
+    rows = packing.pack_documents(odd, path, lengths=(64, 256), shard_pieces=20).collect()
+    assert len({(r.shard, r.sequence) for r in rows}) == len(rows) and len({r.shard for r in rows}) > 1
+    pieces = []
     for r in rows:
-        placed[r.doc_id] += r.n_tokens
-        bins.setdefault((r.shard, r.sequence, r.length), []).append((r.offset, r.n_tokens))
-    assert placed == Counter({i: n for i, n in sizes.items() if n})
-    for (_, _, length), parts in bins.items():
-        parts.sort()
-        assert [a for a, _ in parts] == [sum(n for _, n in parts[:k]) for k in range(len(parts))]
-        used = sum(n for _, n in parts)
-        assert used <= length and (length == 64 or used > 64)
+        assert len(r.ids) <= r.length and (r.length == 64 or r.length == 256 and len(r.ids) > 64)
+        assert r.offsets[0] == 0 and r.offsets == sorted(set(r.offsets))
+        pieces += [(i, first, tuple(r.ids[a:b])) for i, first, a, b in zip(r.doc_ids, r.first_tokens, r.offsets, [*r.offsets[1:], len(r.ids)])]
+    tokenizer = Tokenizer.from_file(path)
+    want = Counter()
+    for i, text in [*texts.items(), (None, texts[1]), (4, texts[4])]:
+        ids = [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
+        want.update((i, first, tuple(ids[first : first + 256])) for first in range(0, len(ids), 256))
+    assert Counter(pieces) == want
 
 
 def test_documents_of_equal_size_share_sequences():
@@ -180,8 +186,9 @@ def test_documents_of_equal_size_share_sequences():
     assert length.count(1024) <= 4
 
 
-def test_token_files_round_trip(spark, docs, texts):
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_token_files_round_trip(spark, docs, texts, name):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     tokenizer, folder = Tokenizer.from_file(path), scratch_dir(spark, "test-tokens")
     index = token_files.write_token_files(docs, folder, path, sequence_tokens=16)
     start, got = 0, {r.doc_id: r for r in token_files.read_token_digests(index, folder).collect()}
@@ -190,7 +197,7 @@ def test_token_files_round_trip(spark, docs, texts):
         ids = tokenizer.encode(texts[i], add_special_tokens=False).ids + [2]
         where = files[i]
         assert token_files.TokenFile(f"{folder}/files", where.file).read(where.first_token, where.n_tokens).tolist() == ids
-        assert (got[i].start, got[i].n_tokens) == (start, len(ids))
+        assert (got[i].start, got[i].n_tokens, got[i].ids_crc32) == (start, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids)))
         start += len(ids)
 
 
