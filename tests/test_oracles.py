@@ -62,6 +62,8 @@ PAIRS = [
     ("trends", "monthly_asset_counts", "MONTHLY_ASSET_COUNTS_SQL"),
     ("refresh", "refresh_landed_sheets", "REFRESH_LANDED_SHEETS_SQL"),
     ("typed", "typed_landed_tables", "TYPED_LANDED_TABLES_SQL"),
+    ("references", "asset_references", "ASSET_REFERENCES_SQL"),
+    ("nearest", "nearest_transformers", "NEAREST_TRANSFORMERS_SQL"),
     ("landed_reports", "landed_schema_evolution", "LANDED_SCHEMA_EVOLUTION_SQL"),
     ("landed_reports", "asset_counts_by_feeder", "ASSET_COUNTS_BY_FEEDER_SQL"),
 ]
