@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sheetlake.plans.current import KEY_COLUMN, sql_render
-from sheetlake.plans.landing import LandingRun, run_landing
+from sheetlake.plans.landing import LandingRun, run_landing, staged_rows
 from sheetlake.plans.statements import header_cells_cte
 from sheetlake.session import scratch_dir
 
@@ -51,7 +51,7 @@ def asset_counts_by_feeder(spark: SparkSession, root: str) -> DataFrame:
     latest = Window.partitionBy("input_path", "sheet_name").orderBy(F.desc("run_pos"))
     places = {"id_at": first_position(KEY_COLUMN), "feeder_at": first_position(*FEEDER_COLUMNS), "status_at": first_position("status")}
     tables = tables.withColumn("no", F.row_number().over(latest)).where("no = 1").select("land_id", *[p.alias(name) for name, p in places.items()])
-    rows = spark.read.parquet(run.staging).join(tables, "land_id").where(F.get("values", F.col("id_at")).isNotNull())
+    rows = staged_rows(spark, run.staging).join(tables, "land_id").where(F.get("values", F.col("id_at")).isNotNull())
     return rows.groupBy(F.get("values", F.col("feeder_at")).alias("feeder"), F.get("values", F.col("status_at")).alias("status")).agg(F.count("*").alias("n_assets"))
 
 

@@ -135,3 +135,16 @@ def test_several_files_count_only_with_their_marker(spark):
     os.remove(_local(run.targets[broken]) + "/_SUCCESS")
     again = landing.run_landing(spark, root, landing_base=base, rows_per_file=20)
     assert [(r.root, r.folder) for r in again.report.where("status = 'written'").collect()] == [broken]
+
+
+def test_tables_of_the_same_columns_are_written_together_and_in_sheet_order(spark, monkeypatch):
+    jobs, write = [], landing.write_tables
+    monkeypatch.setattr(landing, "write_tables", lambda *args: jobs.append(args) or write(*args))
+    run = landing.run_landing(spark, tables_dir("sf0.01"), landing_base=scratch_dir(spark, "test-layouts"))
+    written = run.report.where("status = 'written'").collect()
+    assert len(jobs) == len({tuple(r.names) for r in written}) < len(written)
+    staged = landing.staged_rows(spark, run.staging)
+    for r in written[:3]:
+        rows = staged.where(F.col("land_id") == r.land_id).orderBy("row_index").select("values").collect()
+        table = spark.read.parquet(run.targets[(r.root, r.folder)]).drop(*LINEAGE_COLUMNS).collect()
+        assert [list(row) for row in table] == [row["values"] for row in rows]
