@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sheetlake.functions.naming import LINEAGE_COLUMNS
-from sheetlake.plans import history, landing
+from sheetlake.plans import history, landing, workbook_landing
 from sheetlake.session import scratch_dir
 from sheetlake.sources.tables import Tables
 from tests.conftest import tables_dir
@@ -148,3 +148,15 @@ def test_tables_of_the_same_columns_are_written_together_and_in_sheet_order(spar
         rows = staged.where(F.col("land_id") == r.land_id).orderBy("row_index").select("values").collect()
         table = spark.read.parquet(run.targets[(r.root, r.folder)]).drop(*LINEAGE_COLUMNS).collect()
         assert [list(row) for row in table] == [row["values"] for row in rows]
+
+
+def test_values_are_counted_once_for_all_tables_of_the_same_columns(spark, first_run, monkeypatch):
+    _base, run, report = first_run
+    reads, read = [], workbook_landing.read_alike
+    monkeypatch.setattr(workbook_landing, "read_alike", lambda *args: reads.append(args) or read(*args))
+    got = {(r.manifest_id, r.entry_no): r.n_values for r in workbook_landing.value_counts(spark, run).collect()}
+    written = [r for r in report if r["status"] == "written"]
+    assert len(reads) == len({tuple(r["names"]) for r in written}) < len(written)
+    cells = landing.landed_cells_of(spark, run).groupBy("root", "folder").agg(F.count("value").alias("n")).collect()
+    counts = {(r.root, r.folder): r.n for r in cells}
+    assert got == {(r["manifest_id"], r["entry_no"]): counts[(r["root"], r["folder"])] for r in written}
