@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sheetlake.functions.naming import LINEAGE_COLUMNS
-from sheetlake.plans import history, landing, workbook_landing
+from sheetlake.plans import history, landing, typed, workbook_landing
 from sheetlake.session import scratch_dir
 from sheetlake.sources.tables import Tables
 from tests.conftest import tables_dir
@@ -160,3 +160,17 @@ def test_values_are_counted_once_for_all_tables_of_the_same_columns(spark, first
     cells = landing.landed_cells_of(spark, run).groupBy("root", "folder").agg(F.count("value").alias("n")).collect()
     counts = {(r.root, r.folder): r.n for r in cells}
     assert got == {(r["manifest_id"], r["entry_no"]): counts[(r["root"], r["folder"])] for r in written}
+
+
+def test_typed_tables_of_the_same_types_are_written_together(spark, first_run, monkeypatch):
+    _base, run, report = first_run
+    jobs, write = [], typed.write_tables
+    monkeypatch.setattr(typed, "write_tables", lambda *args: jobs.append(args) or write(*args))
+    target = scratch_dir(spark, "test-typed")
+    typed.type_landed_tables(spark, run, target)
+    written = [r for r in report if r["status"] == "written"]
+    assert 0 < len(jobs) < len(written)
+    for r in written:
+        landed = spark.read.parquet(run.targets[(r["root"], r["folder"])])
+        table = spark.read.parquet(f"{landing.physical_root(r['root'], target + '/tables')}/{r['folder']}")
+        assert table.columns == landed.columns and table.count() == r["n_rows"]
