@@ -18,7 +18,7 @@ import re
 import uuid
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -46,6 +46,49 @@ _PLAIN_TEXT = regex.compile("[\\t-\\r -~\u00C0-\u017F]*")
 _PLAIN_NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": "\\s+"}, "content": " "}, {"type": "Lowercase"}]
 
 
+def plain_text_pattern(pattern: str) -> re.Pattern | regex.Pattern:
+    """``pattern`` for lower-cased plain texts, which have few characters.
+
+    With Unicode classes such as ``\\p{L}`` written out as ranges, the standard module can match it, in less time.
+    """
+
+    def ranges(name: str) -> str:
+        members, out = regex.compile(name), []
+        for code in [*range(0x80), *range(0xC0, 0x180), 0x307]:
+            if members.match(chr(code)):
+                if out and out[-1][1] == code - 1:
+                    out[-1][1] = code
+                else:
+                    out.append([code, code])
+        return "".join(f"\\u{first:04x}-\\u{last:04x}" for first, last in out)
+
+    parts, in_class = [], False
+    for part in re.findall(r"\\[pP]\{\^?\w+\}|\\.|.", pattern, re.DOTALL):
+        if re.match(r"\\[pP]\{", part):
+            members = ranges(part)
+            if not members:  # an empty range can't be written
+                return regex.compile(pattern)
+            part = members if in_class else f"[{members}]"
+        elif part in ("[", "]"):
+            in_class = part == "["
+        parts.append(part)
+    try:
+        return re.compile("".join(parts))
+    except re.error:
+        return regex.compile(pattern)
+
+
+class PieceTokens(dict):
+    """The tokens of each piece, asked for when a piece first comes."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        self.encode = encode
+
+    def __missing__(self, piece: str) -> bytes:
+        self[piece] = ids = self.encode(piece)
+        return ids
+
+
 class WordEncoder:
     """Encodes texts, each distinct word once where the tokenizer allows it.
 
@@ -60,7 +103,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[bytes, bytes] = {}
-        self.known_pieces: dict[str, bytes] = {}
+        self.known_pieces = PieceTokens(self._encode_piece)
         self.model, self.piece_pattern = self.tokenizer.model, self._piece_pattern(json.loads(tokenizer_json))
         to_symbols = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         letters = map(chr, [*range(0xC0, 0x180), 0x307])
@@ -68,7 +111,7 @@ class WordEncoder:
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
 
     @staticmethod
-    def _piece_pattern(spec: dict) -> regex.Pattern | None:
+    def _piece_pattern(spec: dict) -> re.Pattern | regex.Pattern | None:
         """The pattern that cuts words, if nothing but it and lower-casing comes before the model."""
         steps = (spec.get("pre_tokenizer") or {}).get("pretokenizers", [])
         if (spec.get("normalizer") or {}).get("normalizers") != _PLAIN_NORMALIZERS or [s["type"] for s in steps] != ["Split", "ByteLevel"]:
@@ -78,22 +121,17 @@ class WordEncoder:
         cuts_only = cuts_only and not regex.search(split["pattern"]["Regex"], " ")
         if not cuts_only or symbols["add_prefix_space"] or symbols["use_regex"] or spec.get("post_processor"):
             return None
-        return regex.compile(split["pattern"]["Regex"])
+        return plain_text_pattern(split["pattern"]["Regex"])
 
     def _encode_piece(self, piece: str) -> bytes:
         symbols = piece if piece.isascii() else piece.translate(self.symbols)
-        ids = array(self.type.char, [t.id for t in self.model.tokenize(symbols)]).tobytes()
-        self.known_pieces[piece] = ids
-        return ids
+        return array(self.type.char, [t.id for t in self.model.tokenize(symbols)]).tobytes()
 
     def _is_plain(self, text: str) -> bool:
         return _PLAIN_TEXT.fullmatch(text) is not None and not any(t in text for t in self.added)
 
     def _encode_plain(self, text: str) -> bytes:
-        pieces = self.piece_pattern.findall(text.lower())
-        for piece in set(pieces).difference(self.known_pieces):
-            self._encode_piece(piece)
-        return b"".join(map(self.known_pieces.__getitem__, pieces))
+        return b"".join(map(self.known_pieces.__getitem__, self.piece_pattern.findall(text.lower())))
 
     def _encode_words(self, text: str) -> bytes:
         words = text.encode("utf-8", "replace").split()

@@ -3,11 +3,13 @@
 import hashlib
 import os
 import random
+import re
 import struct
 import zlib
 from collections import Counter
 
 import pytest
+import regex
 import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -259,6 +261,15 @@ def test_empty_table(docs, operator):
     assert operator(docs.where("doc_id < 0")).count() == 0
 
 
+def test_plain_texts_are_cut_by_the_standard_module():
+    pattern = r"'s|\p{L}+|[\p{N}]|[^\s\p{L}\p{N}]+"
+    fast = token_files.plain_text_pattern(pattern)
+    assert isinstance(fast, re.Pattern)
+    text = "it's 12 \u00e9t\u00e9s " + " a".join(map(chr, [*range(9, 14), *range(32, 127), *range(0xC0, 0x180), 0x307])).lower()
+    assert fast.findall(text) == regex.findall(pattern, text)
+    assert isinstance(token_files.plain_text_pattern(r"\X"), regex.Pattern)
+
+
 def test_word_encoder_equals_the_whole_tokenizer():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
         spec = f.read()
