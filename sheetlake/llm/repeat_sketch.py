@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetlake.llm.text import mix, text_chunks
+from sheetlake.llm.text import CHUNK_BYTES, mix, text_chunks
 
 ROWS = 2
 #: Cells per byte of text and their bounds.  At the upper bound a row's bits take 64 MB; beyond about
@@ -72,14 +72,14 @@ def sketch_present(keys: DataFrame, bits: int) -> KeySketch:
     return merge_cells(keys.select(F.explode(F.array(*parts)).alias("cell"), F.lit(1).alias("n")), bits, 1)
 
 
-def sketch_repeats(texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray]) -> KeySketch:
-    """Sketch the 64-bit keys that ``keys_of`` takes from each batch of ``texts`` (text)."""
+def sketch_repeats(texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], batch_bytes: int = CHUNK_BYTES) -> KeySketch:
+    """Sketch the 64-bit keys that ``keys_of`` takes from each batch of ``texts`` (text), of about ``batch_bytes``."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = min(MAX_BITS, max(MIN_BITS, int(size * CELLS_PER_BYTE).bit_length()))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[np.ndarray] = []
-        for batch in text_chunks(batches):
+        for batch in text_chunks(batches, max_bytes=batch_bytes):
             waiting.append(keys_of(batch.column("text")))
             if sum(map(len, waiting)) > 1 << 20:
                 yield from partial(np.concatenate(waiting))

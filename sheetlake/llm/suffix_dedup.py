@@ -1,16 +1,16 @@
-"""Remove long byte strings that occur more than once, by distributed prefix doubling.
-
-Ranking the suffix at every byte would shuffle many times the corpus.  Positions are therefore
-sampled by content: of each stretch of ``threshold`` bytes, the place of the smallest hash among its
-shorter strings.  Equal stretches have equal samples, and every stretch has one.
-
-1. A sketch tells which sampled strings occur once only; no repeated stretch holds one of those.
-2. The other positions are ranked by the text up to a later sample.  Position and rank pairs are then
-   joined at doubling offsets and ranked again, until a string is unique or reaches the threshold.
-   Strings that reach it and aren't unique are removed.
-3. What can still be missing are a few bytes at the edges of removed stretches, and text that only
-   repeats a short string over and over, which gives too many samples to rank.  Every stretch there that
-   might be repeated is looked up by its hash, first near by, then in the whole corpus.
+"""Remove long byte strings that occur more than once: suffixes that begin alike, told apart from coarse to fine.
+
+The suffix at a byte is repeated if another one has the same first ``threshold`` bytes, its stretch.
+Sending every byte's suffix through a shuffle would take many times the corpus, so neighbouring stretches
+are sent together.  Each has a key, the smallest hash among its shorter strings.  Equal stretches have
+equal keys, and a run of neighbouring stretches shares one.
+
+1. A sketch tells which keys occur once only; no repeated stretch has one of those.
+2. The other runs are compared whole.  All stretches of a run that occurs twice are repeated, which
+   settles the inside of every long passage.
+3. Keys that equal runs and different ones share stay open: the edges of passages.  Their stretches are
+   cut into shorter runs, by the keys of longer strings, and compared again.  In the last round every
+   stretch stands for itself, so nothing stays open.
 """
 
 from __future__ import annotations
@@ -20,94 +20,118 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sheetlake.llm.repeat_sketch import KeySketch, sketch_present, sketch_repeats
+from sheetlake.llm.repeat_sketch import sketch_present, sketch_repeats
 from sheetlake.llm.text import byte_sums, documents, mix, numbered_rows, sliding_min, span_hashes, stage, string_hashes, text_bytes, text_chunks, whole_text
 
 THRESHOLD = 200
-#: Share of the threshold that a sampled string takes; longer ones give more samples and shorter edges.
-SAMPLE_SHARE = 0.6
-#: Samples that the first ranked strings reach ahead; most then have the threshold's length at once.
-FIRST_OFFSET = 2
+#: Share of the threshold that a key's string takes, round by round; longer strings make shorter runs.
+SHARES = (0.6, 0.9, 1.0)
+#: Bytes of text whose stretches are hashed at once; their hashes stay in the processor's cache.
+PIECE_BYTES = 1 << 16
 
 
 class Stretches:
-    """All stretches of ``threshold`` bytes in a batch of texts, and the sampled positions."""
+    """All stretches of ``threshold`` bytes in a batch of texts: their ``starts``, keys and hashes."""
 
     def __init__(self, texts: pa.Array, threshold: int):
         data, self.offsets = text_bytes(texts)
-        self.size = max(1, int(threshold * SAMPLE_SHARE))
-        self.threshold, width, n = threshold, threshold - self.size + 1, len(data)
+        self.threshold, n = threshold, len(data)
         self.sums = byte_sums(data)
         self.text = np.repeat(np.arange(len(texts)), np.diff(self.offsets))
         starts = np.arange(max(0, n - threshold + 1))
         self.starts = starts[self.text[starts] == self.text[starts + threshold - 1]] if len(starts) else starts
+
+    def _strings(self, share: float) -> tuple[np.ndarray, int]:
+        """Hashes of all strings of this share, and how many of them a stretch has."""
+        size = max(1, int(self.threshold * share))
+        return string_hashes(self.sums, size), self.threshold - size + 1
+
+    def keys(self, share: float) -> np.ndarray:
+        """The key of each stretch, not yet mixed."""
         if not len(self.starts):
-            self.keys, self.samples, self.sample_keys = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
-            return
-        strings = string_hashes(self.sums, self.size)
-        smallest = sliding_min(strings, width)
-        self.keys = smallest[self.starts]
-        # A position is sampled if its string is the smallest of a stretch that holds it.
-        held = np.full(len(strings) + width - 1, ~np.uint64(0))
-        held[self.starts + width - 1] = ~self.keys
-        self.samples = np.flatnonzero(~sliding_min(held, width) == strings)
-        self.sample_keys = mix(strings[self.samples])
+            return np.zeros(0, np.uint64)
+        return sliding_min(*self._strings(share))[self.starts]
 
-    def suspects(self, sketch: KeySketch) -> np.ndarray:
-        """Starts of the stretches that may be repeated."""
-        return self.starts[sketch.maybe_runs(self.keys)]
+    def key_places(self, share: float) -> np.ndarray:
+        """The keys once for each place of their strings, so that a text repeating itself has them twice."""
+        if not len(self.starts):
+            return np.zeros(0, np.uint64)
+        strings, width = self._strings(share)
+        held = np.full(len(strings) + width - 1, ~np.uint64(0))
+        held[self.starts + width - 1] = ~sliding_min(strings, width)[self.starts]
+        return mix(strings[~sliding_min(held, width) == strings])
 
     def hashes(self, starts: np.ndarray) -> np.ndarray:
         return span_hashes(self.sums, starts, starts + self.threshold)
 
+    def run_starts(self, starts: np.ndarray, *keys: np.ndarray) -> np.ndarray:
+        """Where in ``starts`` a new run of neighbours in one text with the same ``keys`` begins."""
+        new = np.ones(len(starts), bool)
+        new[1:] = (np.diff(starts) > 1) | (np.diff(self.text[starts]) > 0)
+        for key in keys:
+            new[1:] |= key[1:] != key[:-1]
+        return np.flatnonzero(new)
+
+
+def _place_hashes(doc_ids: pa.Array, starts: np.ndarray) -> np.ndarray:
+    return mix(mix(doc_ids.to_numpy(zero_copy_only=False).view(np.uint64)) + starts.astype(np.uint64))
 
-def _sampled_strings(texts: DataFrame, sketch, threshold: int) -> DataFrame:
-    """``doc_id, no, start, end, rank``: the text from each sample to the end of a later one's string."""
+
+def _hashed_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([pa.array(_place_hashes(batch.column("doc_id"), batch.column("start").to_numpy()).view(np.int64))], ["hash"])
+
+
+def _runs(texts: DataFrame, sketch, level: int, threshold: int) -> DataFrame:
+    """``doc_id, start, end, key, whole``: the runs of round ``level`` in what ``sketch`` leaves open.
+
+    The sketch has keys in the first round, later the places of the round before's runs.  ``whole`` is the
+    hash of a run's text.  Spans that are known to be repeated, because their stretches occur twice near by,
+    have no key and are like no other run; only the first round looks for those.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_chunks(batches):
+        for batch in text_chunks(batches, max_bytes=PIECE_BYTES):
             all_ = Stretches(batch.column("text"), threshold)
-            at, keys = all_.samples, all_.sample_keys
-            good = sketch.value.maybe(keys)
-            good[1:] &= keys[1:] != keys[:-1]
-            ahead = np.arange(max(0, len(at) - FIRST_OFFSET))
-            run_ = np.concatenate([[0], np.cumsum(good)])
-            first = ahead[(run_[ahead + FIRST_OFFSET + 1] - run_[ahead] == FIRST_OFFSET + 1) & (all_.text[at[ahead]] == all_.text[at[ahead + FIRST_OFFSET]])]
-            start, end, text = at[first], at[first + FIRST_OFFSET] + all_.size, all_.text[at[first]]
-            zero = all_.offsets[text]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(text)), pa.array(first, pa.int32()), pa.array(start - zero, pa.int32()), pa.array(end - zero, pa.int32()), pa.array(span_hashes(all_.sums, start, end).view(np.int64))],
-                ["doc_id", "no", "start", "end", "rank"],
-            )
-
-    # Numbers run through a chunk of texts; only their differences within a text matter.
-    return texts.mapInArrow(run, "doc_id long, no int, start int, end int, rank long")
-
-
-def _double(strings: DataFrame, threshold: int) -> DataFrame:
-    """``doc_id, start, end`` of strings of at least ``threshold`` bytes that occur more than once."""
-    long_enough = F.col("end") - F.col("start") >= threshold
-    done, offset = None, FIRST_OFFSET
-    while True:
-        shared = strings.groupBy(F.col("rank").alias("same")).count().where("count > 1").select("same")
-        strings = stage(strings.join(shared, F.col("rank") == F.col("same"), "left_semi"), "ranks")
-        short = strings.where(~long_enough)
-        ranked = strings if done is None else done.union(strings)
-        done = ranked.where(long_enough)
-        if short.isEmpty():
-            return done.select("doc_id", "start", "end")
-        # A finished string keeps its last rank: equal texts are finished after equally many rounds.
-        after = ranked.select(F.col("doc_id").alias("same_id"), (F.col("no") - offset).alias("before"), F.col("end").alias("next_end"), F.col("rank").alias("next_rank"))
-        pairs = short.join(after, (F.col("doc_id") == F.col("same_id")) & (F.col("no") == F.col("before")))
-        strings = pairs.select("doc_id", "no", "start", F.col("next_end").alias("end"), F.xxhash64("rank", "next_rank").alias("rank"))
-        offset *= 2
-
-
-def _spans(found: DataFrame) -> DataFrame:
-    return found.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+            keys = [all_.keys(share) for share in SHARES[: max(1, level)]]
+            first = all_.run_starts(all_.starts, *keys)
+            start = all_.starts[first]
+            text = all_.text[start]
+            asked = _place_hashes(batch.column("doc_id").take(pa.array(text)), start - all_.offsets[text]) if level else mix(keys[0][first])
+            open_ = np.repeat(sketch.value.maybe(asked), np.diff(np.append(first, len(all_.starts))))
+            starts = all_.starts[open_]
+            if not len(starts):
+                continue
+            if SHARES[level] == 1:
+                # Equal stretches near by are known to be repeated, so one of them is enough.
+                whole, first = np.unique(all_.hashes(starts), return_index=True)
+                start, end, key = starts[first], starts[first] + threshold, whole
+            else:
+                keys = [x[open_] for x in (keys if level == 0 else [*keys, all_.keys(SHARES[level])])]
+                first = all_.run_starts(starts, *keys)
+                start, end = starts[first], starts[np.append(first[1:], len(starts)) - 1] + threshold
+                key, whole = reduce(lambda a, b: mix(a + b[first]), keys, np.zeros(len(first), np.uint64)), span_hashes(all_.sums, start, end)
+            known = np.zeros(0, np.int64)
+            if level == 0:
+                hashes = all_.hashes(starts)
+                ordered = np.sort(hashes)
+                twice = ordered[1:][ordered[1:] == ordered[:-1]]
+                if len(twice):
+                    known = starts[twice[np.minimum(np.searchsorted(twice, hashes), len(twice) - 1)] == hashes]
+            first = all_.run_starts(known)
+            start = np.concatenate([known[first], start])
+            end = np.concatenate([known[np.append(first[1:], len(known))[: len(first)] - 1] + threshold, end])
+            text = all_.text[start]
+            start, end, ids = start - all_.offsets[text], end - all_.offsets[text], batch.column("doc_id").take(pa.array(text))
+            n = len(first)
+            whole = np.concatenate([_place_hashes(ids[:n], start[:n]), whole])
+            key = pa.array(np.concatenate([whole[:n], key]).view(np.int64), mask=np.arange(len(start)) < n)
+            yield pa.RecordBatch.from_arrays([ids, pa.array(start, pa.int32()), pa.array(end, pa.int32()), key, pa.array(whole.view(np.int64))], ["doc_id", "start", "end", "key", "whole"])
+
+    return texts.mapInArrow(run, "doc_id long, start int, end int, key long, whole long")
 
 
 def _covered(n: int, row_starts: pa.Scalar, row_ends: pa.Scalar) -> np.ndarray:
@@ -124,54 +148,22 @@ def repeated_spans(texts: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     """``doc_id, starts, ends``: spans of ``texts`` (doc_id, text) that together cover every byte of
     every string of ``threshold`` bytes that also starts anywhere else."""
     context = texts.sparkSession.sparkContext
-    singles = sketch_repeats(texts, lambda column: Stretches(column, threshold).sample_keys)
-    sketch = context.broadcast(singles)
-    inner = stage(_double(_sampled_strings(texts, sketch, threshold), threshold), "repeats")
-
-    def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_chunks(batches):
-            all_ = Stretches(batch.column("text"), threshold)
-            found = np.zeros(batch.num_rows, bool)
-            found[all_.text[all_.suspects(sketch.value)]] = True
-            yield batch.filter(pa.array(found))
-
-    def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_chunks(batches):
-            all_ = Stretches(batch.column("text"), threshold)
-            starts = all_.suspects(sketch.value)
-            covered = [_covered(n, a, b) for n, a, b in zip(np.diff(all_.offsets), batch.column("starts"), batch.column("ends"))]
-            bare = np.concatenate([[0], np.cumsum(~np.concatenate(covered))])
-            starts = starts[bare[starts + threshold] > bare[starts]]
-            hashes = all_.hashes(starts)
-            _, which, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-            near = counts[which] > 1
-            # Neighbouring stretches that repeat near by make one span; the others are looked up one by one.
-            known = starts[near]
-            new = np.ones(len(known), bool)
-            new[1:] = (np.diff(known) > 1) | (np.diff(all_.text[known]) > 0)
-            first = np.flatnonzero(new)
-            last = np.append(first[1:], len(known))[: len(first)] - 1
-            start = np.concatenate([known[first], starts[~near]])
-            end = np.concatenate([known[last], starts[~near]]) + threshold
-            text = all_.text[start]
-            zero = all_.offsets[text]
-            asked = pa.array(np.concatenate([np.zeros(len(first), np.uint64), hashes[~near]]).view(np.int64), mask=np.arange(len(start)) < len(first))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(text)), pa.array(start - zero, pa.int32()), pa.array(end - zero, pa.int32()), asked], ["doc_id", "start", "end", "hash"])
-
-    doubtful = texts.mapInArrow(suspects, "doc_id long, text string")
-    open_ = stage(doubtful.join(_spans(inner), "doc_id", "left").mapInArrow(edges, "doc_id long, start int, end int, hash long"), "edges")
-    asked = context.broadcast(sketch_present(open_.where("hash is not null"), singles.bits))
-
-    def answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_chunks(batches):
-            all_ = Stretches(batch.column("text"), threshold)
-            hashes = all_.hashes(all_.suspects(sketch.value))
-            values, counts = np.unique(hashes[asked.value.maybe(hashes)], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], ["same", "n"])
-
-    repeated = texts.mapInArrow(answers, "same long, n long").groupBy("same").agg(F.sum("n").alias("n")).where("n > 1")
-    outer = open_.where("hash is not null").join(repeated, F.col("hash") == F.col("same"), "left_semi").union(open_.where("hash is null"))
-    return _spans(inner.union(outer.select("doc_id", "start", "end")))
+    sketch = sketch_repeats(texts, lambda column: Stretches(column, threshold).key_places(SHARES[0]), PIECE_BYTES)
+    found = []
+    for level in range(len(SHARES)):
+        alike, place = Window.partitionBy("whole"), F.struct("doc_id", "start")
+        runs = _runs(texts, context.broadcast(sketch), level, threshold).select(
+            "doc_id", "start", "end", "key", F.count(F.lit(1)).over(alike).alias("n"), (F.first(place).over(alike) == place).alias("is_first")
+        )
+        if level + 1 < len(SHARES):
+            runs = stage(runs, "repeats")
+            # A run that occurs once can still share stretches with other runs of its key; of equal runs one is enough.
+            open_ = runs.where("key is not null").groupBy(F.col("key").alias("open_key")).agg(F.count(F.lit(1)).alias("n_runs"), F.min("n").alias("fewest")).where("n_runs > 1 and fewest = 1")
+            places = runs.where("is_first").join(open_, F.col("key") == F.col("open_key"), "left_semi").select("doc_id", "start")
+            sketch = sketch_present(places.mapInArrow(_hashed_places, "hash long"), sketch.bits)
+        found.append(runs.where("n > 1 or key is null"))
+    spans = reduce(DataFrame.union, [df.select("doc_id", "start", "end") for df in found])
+    return spans.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
 
 
 def remove_repeated_strings(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:

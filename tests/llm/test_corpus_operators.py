@@ -108,6 +108,23 @@ def test_repeated_strings(docs, texts):
         assert (got[i].n_bytes, got[i].n_removed, got[i].n_spans, bytes(got[i].kept)) == (len(t), len(gone), spans, bytes(b for k, b in enumerate(t) if k not in gone))
 
 
+def test_edges_of_repeated_passages_take_few_rows(spark, monkeypatch):
+    # Texts made up for the test: one passage for all, each time in other surroundings.
+    draw = random.Random(5)
+    passage, *parts = ("".join(draw.choices("abcdefgh ", k=400)) for _ in range(121))
+    rows = [(i, parts[2 * i] + passage + parts[2 * i + 1]) for i in range(60)]
+    staged, stage = [], suffix_dedup.stage
+
+    def counted(df, purpose):
+        staged.append(stage(df, purpose))
+        return staged[-1]
+
+    monkeypatch.setattr(suffix_dedup, "stage", counted)
+    got = suffix_dedup.remove_repeated_strings(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(400 <= r.n_removed <= 410 and r.n_spans == 1 for r in got)
+    assert sum(df.count() for df in staged) < 40 * len(rows)
+
+
 def test_mix_reaches_targets(docs, texts):
     rows = source_mix.mix_amounts(docs).collect()
     assert {r.doc_id for r in rows} == texts.keys() and all(r.size == len(texts[r.doc_id].encode().split()) for r in rows)
