@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from sheetlake.functions.cells import render_cell
-from sheetlake.functions.sheets import declared_columns
+from sheetlake.functions.sheets import declared_columns, has_value_beyond, last_value
 
 CASES = [
     ("45433", "date", 1900, "2024-05-21 00:00:00"),
@@ -32,3 +32,11 @@ def test_declared_columns(spark):
     df = spark.createDataFrame(cases, "d string, want int")
     for row in df.select(declared_columns(F.col("d")).alias("got"), "want").collect():
         assert row["got"] == row["want"]
+
+
+def test_last_value_tells_values_beyond_a_width(spark):
+    lists = [None, [], [None], ["a"], ["a", None], [None, "b", None, None], ["a", "", None], ["a", None, "c"]]
+    rows = [(cells, width) for cells in lists for width in (None, -1, 0, 1, 2, 3)]
+    df = spark.createDataFrame(rows, "cells array<string>, width int")
+    beyond = last_value(F.col("cells")) > F.greatest("width", F.lit(0))
+    assert df.where(~beyond.eqNullSafe(has_value_beyond(F.col("cells"), F.col("width")))).count() == 0

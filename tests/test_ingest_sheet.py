@@ -73,3 +73,16 @@ def test_entry_with_a_missing_key_writes_nothing(spark):
     assert key is not None, "the odd tables hold entries without some key"
     got = landing.ingest_sheet(spark, root, key["manifest_id"], key["entry_no"], force=True, landing_base=scratch_dir(spark, "bad"))
     assert got.count() == 0
+
+
+def test_row_checks_shuffle_no_cells(spark, root, capsys):
+    entry = [(1, 0, 1, "AST", 0, 0, 3, 1900)]
+    entries = spark.createDataFrame(entry, "manifest_id long, entry_no int, upload_id long, sheet_name string, header_row int, data_start_row_index int, width int, date_system int")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        headers.entry_checks(Tables(spark, root), entries).explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    exchanges = [node for node in capsys.readouterr().out.split("\n\n") if ") Exchange" in node]
+    assert exchanges and not any("cells#" in node for node in exchanges)
