@@ -14,7 +14,8 @@ that gained a title row falls back to the shape rule.
 
 Proposals cover the current sheets that no manifest entry names (path and sheet exact).
 The name rule wins when it has support; otherwise the shape rule is used.  Every step is an
-aggregate or a join keyed by sheet, so no sheet's rows are ever gathered in one place.
+aggregate or a join keyed by sheet, so no sheet's rows are ever gathered in one place.  Rows are joined by
+their shape alone, never with their cells.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetlake.plans.current import current_rows
-from sheetlake.plans.headers import ENTRY_KEY, entry_headers, readable_entries
+from sheetlake.plans.headers import ENTRY_KEY, header_rows, readable_entries
+from sheetlake.plans.uploads import current_uploads
 from sheetlake.sources.tables import Tables
 
 
@@ -49,13 +50,12 @@ def header_bounds(examples: DataFrame) -> tuple[float, int]:
 def header_row_model(spark: SparkSession, root: str) -> DataFrame:
     """Proposed header rows for current sheets no manifest covers, with the rule that chose them."""
     t = Tables(spark, root)
-    used = entry_headers(t, readable_entries(t)).select(*ENTRY_KEY, "upload_id", "sheet_name", "header_row")
-    rows = t.sheet_rows.select("upload_id", "sheet_name", "row_index", "cells", "kinds")
-    examples = used.join(
-        rows.withColumnRenamed("row_index", "header_row"), ["upload_id", "sheet_name", "header_row"]
-    )
+    used = header_rows(t, readable_entries(t)).select(*ENTRY_KEY, "upload_id", "sheet_name", "header_row")
     filled, share = _shape(F.col("cells"), F.col("kinds"))
-    examples = examples.select("sheet_name", "header_row", filled.alias("filled"), share.alias("share"))
+    shapes = t.sheet_rows.select("upload_id", "sheet_name", "row_index", filled.alias("filled"), share.alias("share"))
+    examples = used.join(
+        shapes.withColumnRenamed("row_index", "header_row"), ["upload_id", "sheet_name", "header_row"]
+    ).select("sheet_name", "header_row", "filled", "share")
     by_name = (
         examples.groupBy(_name_key(F.col("sheet_name")).alias("name_key"), "header_row")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -65,12 +65,11 @@ def header_row_model(spark: SparkSession, root: str) -> DataFrame:
     )
     min_share, min_filled = header_bounds(examples)
 
-    cur = current_rows(t)
+    cur = shapes.join(current_uploads(t.workbook_uploads).select("upload_id", "path"), "upload_id")
     covered = t.manifest_entries.select(F.col("input_path").alias("path"), "sheet_name").distinct()
     sheets = cur.select("upload_id", "path", "sheet_name").distinct().join(covered, ["path", "sheet_name"], "left_anti")
-    c_filled, c_share = _shape(F.col("cells"), F.col("kinds"))
     header_like = cur.join(sheets.select("upload_id", "sheet_name"), ["upload_id", "sheet_name"], "left_semi").where(
-        (c_filled >= F.lit(min_filled)) & (c_share >= F.lit(min_share))
+        (F.col("filled") >= F.lit(min_filled)) & (F.col("share") >= F.lit(min_share))
     )
     candidates = header_like.groupBy("upload_id", "sheet_name").agg(F.min("row_index").alias("shape_row"))
     stored = header_like.select("upload_id", "sheet_name", "row_index")
