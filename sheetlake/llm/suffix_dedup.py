@@ -8,9 +8,9 @@ equal keys, and a run of neighbouring stretches shares one.
 1. A sketch tells which keys occur once only; no repeated stretch has one of those.
 2. The other runs are compared whole.  All stretches of a run that occurs twice are repeated, which
    settles the inside of every long passage.
-3. Keys that equal runs and different ones share stay open: the edges of passages.  Their stretches are
-   cut into shorter runs, by the keys of longer strings, and compared again.  In the last round every
-   stretch stands for itself, so nothing stays open.
+3. A run that occurs once but shares its key with others can still have some of their stretches, as at
+   the edges of passages.  These runs are cut into shorter ones, by the keys of longer strings, and
+   compared again.  In the last round every stretch stands for itself, so nothing stays open.
 """
 
 from __future__ import annotations
