@@ -138,6 +138,8 @@ def test_several_files_count_only_with_their_marker(spark):
 
 
 def test_tables_of_the_same_columns_are_written_together_and_in_sheet_order(spark, monkeypatch):
+    # As in a file system that only Spark can write to.
+    monkeypatch.setattr(landing, "can_open", lambda uri: False)
     jobs, write = [], landing.write_tables
     monkeypatch.setattr(landing, "write_tables", lambda *args: jobs.append(args) or write(*args))
     run = landing.run_landing(spark, tables_dir("sf0.01"), landing_base=scratch_dir(spark, "test-layouts"))
@@ -150,6 +152,20 @@ def test_tables_of_the_same_columns_are_written_together_and_in_sheet_order(spar
         assert [list(row) for row in table] == [row["values"] for row in rows]
 
 
+def test_tables_of_all_columns_are_written_by_one_job_and_in_sheet_order(spark, monkeypatch):
+    jobs, write = [], landing.write_all_tables
+    monkeypatch.setattr(landing, "write_all_tables", lambda *args: jobs.append(args) or write(*args))
+    run = landing.run_landing(spark, tables_dir("sf0.01"), landing_base=scratch_dir(spark, "test-one-job"))
+    written = run.report.where("status = 'written'").collect()
+    assert len(jobs) == 1 < len({tuple(r.names) for r in written})
+    staged = landing.staged_rows(spark, run.staging)
+    for r in written[:3]:
+        rows = staged.where(F.col("land_id") == r.land_id).orderBy("row_index").select("values").collect()
+        table = spark.read.parquet(run.targets[(r.root, r.folder)])
+        assert table.columns == [*r.names, *LINEAGE_COLUMNS]
+        assert [list(row) for row in table.drop(*LINEAGE_COLUMNS).collect()] == [row["values"] for row in rows]
+
+
 def test_values_are_counted_once_for_all_tables_of_the_same_columns(spark, first_run, monkeypatch):
     _base, run, report = first_run
     reads, read = [], workbook_landing.read_alike
