@@ -139,7 +139,7 @@ def test_several_files_count_only_with_their_marker(spark):
 
 def test_tables_of_the_same_columns_are_written_together_and_in_sheet_order(spark, monkeypatch):
     # As in a file system that only Spark can write to.
-    monkeypatch.setattr(landing, "can_open", lambda uri: False)
+    monkeypatch.setattr(landing, "can_write", lambda uri: False)
     jobs, write = [], landing.write_tables
     monkeypatch.setattr(landing, "write_tables", lambda *args: jobs.append(args) or write(*args))
     run = landing.run_landing(spark, tables_dir("sf0.01"), landing_base=scratch_dir(spark, "test-layouts"))
